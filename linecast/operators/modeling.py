@@ -67,7 +67,7 @@ def fit_and_score(rows: DataFrame, keys: list[str], order: list[str], features:
                   params: BoostParams, partitions: int | None = None) -> DataFrame:
     """Per-row predictions at each model's best round: the input's key,
     order, role and label columns plus ``forecast``."""
-    keep = [*keys, *order, "role", label]
+    keep = list(dict.fromkeys([*keys, *order, "role", label]))
     extra = [c for c in PARAM_COLUMNS if c in rows.columns]
     fields = {f.name: f for f in rows.schema.fields}
     schema = T.StructType([fields[c] for c in keep] + [T.StructField("forecast", T.DoubleType())])
@@ -78,7 +78,7 @@ def fit_and_score(rows: DataFrame, keys: list[str], order: list[str], features:
         out["forecast"] = res.prediction
         return out
 
-    data = rows.select(*keep, *[c for c in features if c not in keep], *extra)
+    data = rows.select(*dict.fromkeys([*keep, *features, *extra]))
     n = _model_partitions(rows, partitions)
     return data.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
 
@@ -106,8 +106,7 @@ def fit_curves(rows: DataFrame, keys: list[str], order: list[str], features: lis
         out["best_round"] = np.int32(res.best_round)
         return out
 
-    data = rows.select(*keys, *[c for c in order if c not in keys], "role", label,
-                       *[c for c in features if c not in keys], *extra)
+    data = rows.select(*dict.fromkeys([*keys, *order, "role", label, *features, *extra]))
     n = _model_partitions(rows, partitions)
     return data.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
 
@@ -116,7 +115,7 @@ def model_rows(split: DataFrame, horizon: DataFrame | None, keys: list[str], ord
                features: list[str], label: str) -> DataFrame:
     """Stack split training/holdout rows and horizon rows into one frame with
     ``role`` and ``label`` columns, ready for :func:`fit_and_score`."""
-    cols = [*keys, *order, *features]
+    cols = list(dict.fromkeys([*keys, *order, *features]))
     parts = split.select(*cols, F.col(label).cast("double").alias("label"),
                          F.when(F.col("is_train"), TRAIN_ROLE).otherwise(HOLDOUT_ROLE).alias("role"))
     if horizon is not None:

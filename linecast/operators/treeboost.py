@@ -145,7 +145,8 @@ def _boost_constant(y, ho, n_tr, params, base):
                 break
         else:
             ho_curve.append(np.nan)
-            best_round, best_m = rnd, m
+    if not n_ho or params.patience is None:
+        best_round, best_m = rnd, m
     final = 1.0 / (1.0 + np.exp(-best_m)) if logistic else best_m
     return BoostResult(np.full(len(y), final), np.array(tr_curve), np.array(ho_curve), rnd, best_round)
 
@@ -261,7 +262,7 @@ def _boost_trees(X, y, ho, n_tr, params, base, seed):
                 break
         else:
             ho_curve.append(np.nan)
-    if not has_ho:
+    if not has_ho or params.patience is None:
         best_round, best_pred = rnd, margin
     pred = _sigmoid(best_pred) if obj == "logistic" else best_pred
     return BoostResult(pred, np.array(tr_curve), np.array(ho_curve), rnd, best_round)

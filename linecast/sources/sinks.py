@@ -29,11 +29,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    """The shared folder the cluster names for checkpoints.
+
+    On a cluster it must be set (``spark.checkpoint.dir``).  A local-mode
+    session without one, where every task runs on this machine, gets a new
+    scratch folder of its own.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
-    return d
+    import tempfile
+
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="linecast-"))
+    return sc.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
@@ -43,6 +54,14 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def dataset_tag(base_dir: str) -> str:
+    """A short, stable folder name for the outputs derived from one input folder."""
+    import hashlib
+
+    absolute = os.path.abspath(base_dir)
+    return os.path.basename(absolute.rstrip("/")) + "-" + hashlib.md5(absolute.encode()).hexdigest()[:8]
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
