@@ -88,8 +88,12 @@ def boost(X: np.ndarray, y: np.ndarray, role: np.ndarray, params: BoostParams, s
     every present value.  Rows are processed in the given order, so callers
     sort a group by its date (and hour) first for reproducible sums.
     """
-    X = np.asarray(X, dtype=np.float64)
-    X = np.where(np.isnan(X), -np.inf, X)
+    X = np.array(X, dtype=np.float64)
+    for f in range(X.shape[1]):
+        miss = np.isnan(X[:, f])
+        if miss.any():
+            present = X[~miss, f]
+            X[miss, f] = (present.min() - 1.0) if present.size else 0.0
     y = np.asarray(y, dtype=np.float64)
     role = np.asarray(role)
     order = np.argsort(role, kind="stable")  # train rows first, then holdout, then score-only
