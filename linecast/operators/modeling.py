@@ -4,8 +4,8 @@ Input rows carry the series key columns, the row key (date, and hour for
 hourly series), the features, the label and a ``role``: 0 trains, 1 is the
 watched holdout, 2 is only scored (horizon or cross-validation fold).  The
 rows are hash-partitioned by series key into an explicit number of
-partitions, so adaptive execution cannot merge the CPU-heavy model groups
-into a few tasks, and every group is fitted by
+partitions (see :func:`_by_model`), so adaptive execution cannot merge the
+CPU-heavy model groups into a few tasks, and every group is fitted by
 :func:`linecast.operators.treeboost.boost` inside ``applyInPandas``.
 
 A group is bounded by the calendar (one row per working day, times eleven
@@ -35,7 +35,22 @@ cloudpickle.register_pickle_by_value(linecast)  # ship the package with the task
 def _model_partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
-    return max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    return max(16, 4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
+def _by_model(data: DataFrame, keys: list[str], partitions: int | None):
+    """Group rows by model key behind a dedicated shuffle.
+
+    The rows are hash-partitioned on a bucket derived from the key.  Because
+    no upstream operator is partitioned on that bucket, the explicit
+    repartition always stays in the plan, and adaptive execution never
+    coalesces an explicit-count repartition, so the CPU-heavy groups spread
+    over ``partitions`` tasks even when the input is tiny.  Grouping by
+    (bucket, key) is satisfied by that partitioning without another shuffle.
+    """
+    n = _model_partitions(data, partitions)
+    bucketed = data.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
+    return bucketed.repartition(n, "_bucket").groupBy("_bucket", *keys)
 
 
 def _group_params(pdf: pd.DataFrame, params: BoostParams) -> BoostParams:
@@ -79,8 +94,7 @@ def fit_and_score(rows: DataFrame, keys: list[str], order: list[str], features:
         return out
 
     data = rows.select(*dict.fromkeys([*keep, *features, *extra]))
-    n = _model_partitions(rows, partitions)
-    return data.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
+    return _by_model(data, keys, partitions).applyInPandas(run, schema)
 
 
 def fit_curves(rows: DataFrame, keys: list[str], order: list[str], features: list[str], label: str,
@@ -107,8 +121,7 @@ def fit_curves(rows: DataFrame, keys: list[str], order: list[str], features: lis
         return out
 
     data = rows.select(*dict.fromkeys([*keys, *order, "role", label, *features, *extra]))
-    n = _model_partitions(rows, partitions)
-    return data.repartition(n, *keys).groupBy(*keys).applyInPandas(run, schema)
+    return _by_model(data, keys, partitions).applyInPandas(run, schema)
 
 
 def model_rows(split: DataFrame, horizon: DataFrame | None, keys: list[str], order: list[str],

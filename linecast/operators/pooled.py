@@ -38,8 +38,9 @@ def pooled_forecast(split: DataFrame, horizon: DataFrame, features: list[str], l
                   validationIndicatorCol="_holdout", validationTol=validation_tol, seed=seed, maxBins=64,
                   cacheNodeIds=True, checkpointInterval=10)
     if kind == "classification":
-        model = GBTClassifier(**common, predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw").fit(train)
+        model = GBTClassifier(**common).fit(train)
         scored = model.transform(assembler.transform(horizon))
-        return scored.withColumn("forecast", vector_to_array("_prob")[1]).drop("_features", "_pred", "_prob", "_raw")
+        return scored.withColumn("forecast", vector_to_array("probability")[1]).drop(
+            "_features", "prediction", "probability", "rawPrediction")
     model = GBTRegressor(**common, predictionCol="forecast").fit(train)
     return model.transform(assembler.transform(horizon)).drop("_features")
