@@ -4,13 +4,15 @@ Input rows carry the series key columns, the row key (date, and hour for
 hourly series), the features, the label and a ``role``: 0 trains, 1 is the
 watched holdout, 2 is only scored (horizon or cross-validation fold).  The
 rows are hash-partitioned by series key into an explicit number of
-partitions (see :func:`_by_model`), so adaptive execution cannot merge the
-CPU-heavy model groups into a few tasks, and every group is fitted by
-:func:`linecast.operators.treeboost.boost` inside ``applyInPandas``.
-
-A group is bounded by the calendar (one row per working day, times eleven
-operating hours), which is what makes a grouped fit safe: facts are always
-aggregated to series cells before they reach this job.
+partitions (see :func:`_by_model`) and sorted by key and row order; each
+task then streams its partition through ``mapInPandas`` and fits runs of
+consecutive models together with
+:func:`linecast.operators.treeboost.boost_many`, at most
+``MODELS_PER_CHUNK`` models at a time.
+
+A model's rows are bounded by the calendar (one row per working day, times
+eleven operating hours), which is what makes an in-task fit safe: facts are
+always aggregated to series cells before they reach this job.
 """
 
 from __future__ import annotations
@@ -23,11 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import linecast
-from linecast.operators.treeboost import BoostParams, boost, stable_seed
+from linecast.operators.treeboost import BoostParams, boost_many, stable_seed
 
 TRAIN_ROLE, HOLDOUT_ROLE, SCORE_ROLE = 0, 1, 2
-# Per-group parameter columns that override the job's parameters (tuning runs).
+# Per-model parameter columns that override the job's parameters (tuning runs).
 PARAM_COLUMNS = ("eta", "max_depth", "colsample_bytree", "rounds")
+# Models fitted together in one pass of the booster, and the rows they may hold.
+MODELS_PER_CHUNK = 64
+ROWS_PER_CHUNK = 200_000
 
 cloudpickle.register_pickle_by_value(linecast)  # ship the package with the tasks
 
@@ -38,26 +43,11 @@ def _model_partitions(df: DataFrame, partitions: int | None) -> int:
     return max(16, 4 * df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _by_model(data: DataFrame, keys: list[str], partitions: int | None):
-    """Group rows by model key behind a dedicated shuffle.
-
-    The rows are hash-partitioned on a bucket derived from the key.  Because
-    no upstream operator is partitioned on that bucket, the explicit
-    repartition always stays in the plan, and adaptive execution never
-    coalesces an explicit-count repartition, so the CPU-heavy groups spread
-    over ``partitions`` tasks even when the input is tiny.  Grouping by
-    (bucket, key) is satisfied by that partitioning without another shuffle.
-    """
-    n = _model_partitions(data, partitions)
-    bucketed = data.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
-    return bucketed.repartition(n, "_bucket").groupBy("_bucket", *keys)
-
-
-def _group_params(pdf: pd.DataFrame, params: BoostParams) -> BoostParams:
+def _group_params(first_row: pd.DataFrame, params: BoostParams) -> BoostParams:
     over = {}
     for c in PARAM_COLUMNS:
-        if c in pdf.columns and len(pdf):
-            value = pdf[c].iloc[0]
+        if c in first_row.columns:
+            value = first_row[c].iloc[0]
             if c == "rounds":
                 over["max_rounds"] = int(value)
             elif c == "max_depth":
@@ -69,13 +59,62 @@ def _group_params(pdf: pd.DataFrame, params: BoostParams) -> BoostParams:
     return BoostParams(**{**params.__dict__, **over})
 
 
-def _fit(pdf, keys, order, features, label, params):
-    pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+def _by_model(data: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+    """Shuffle rows by model key behind a dedicated exchange and sort each
+    partition by (key, row order).
+
+    The rows are hash-partitioned on a bucket derived from the key.  Because
+    no upstream operator is partitioned on that bucket, the explicit
+    repartition always stays in the plan, and adaptive execution never
+    coalesces an explicit-count repartition, so the CPU-heavy fits spread
+    over ``partitions`` tasks even when the input is tiny.
+    """
+    n = _model_partitions(data, partitions)
+    bucketed = data.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
+    return bucketed.repartition(n, "_bucket").sortWithinPartitions(*keys, *order)
+
+
+def _model_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    change = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        change[0] = True
+    for k in keys:
+        v = pdf[k].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    return np.flatnonzero(change)
+
+
+def _model_chunks(batches, keys):
+    """Regroup a sorted partition's Arrow batches into chunks of whole models,
+    at most MODELS_PER_CHUNK models and about ROWS_PER_CHUNK rows each, so
+    memory per call stays bounded however many models a task holds."""
+    pending = None
+    for pdf in batches:
+        pending = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+        while True:
+            starts = _model_starts(pending, keys)
+            if len(starts) <= 1 or (len(starts) <= MODELS_PER_CHUNK and len(pending) <= ROWS_PER_CHUNK):
+                break
+            # emit whole models only: the last one may continue in the next batch
+            fits_rows = int(np.searchsorted(starts, ROWS_PER_CHUNK, side="right")) - 1
+            cut_model = max(1, min(MODELS_PER_CHUNK, len(starts) - 1, fits_rows))
+            cut = int(starts[cut_model])
+            yield pending.iloc[:cut].reset_index(drop=True)
+            pending = pending.iloc[cut:].reset_index(drop=True)
+    if pending is not None and len(pending):
+        yield pending
+
+
+def _fit_chunk(pdf, keys, features, label, params):
+    starts = _model_starts(pdf, keys)
+    model = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(pdf))))
     X = pdf[features].astype("float64").to_numpy()
     y = pdf[label].astype("float64").fillna(0.0).to_numpy()
     role = pdf["role"].to_numpy().astype(np.int64)
-    seed = stable_seed(*[pdf[k].iloc[0] for k in keys])
-    return pdf, boost(X, y, role, _group_params(pdf, params), seed)
+    firsts = pdf.iloc[starts]
+    plist = [_group_params(firsts.iloc[[j]], params) for j in range(len(starts))]
+    seeds = [stable_seed(*[firsts[k].iloc[j] for k in keys]) for j in range(len(starts))]
+    return starts, model, boost_many(X, y, role, model, plist, seeds)
 
 
 def fit_and_score(rows: DataFrame, keys: list[str], order: list[str], features: list[str], label: str,
@@ -87,14 +126,18 @@ def fit_and_score(rows: DataFrame, keys: list[str], order: list[str], features:
     fields = {f.name: f for f in rows.schema.fields}
     schema = T.StructType([fields[c] for c in keep] + [T.StructField("forecast", T.DoubleType())])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, res = _fit(pdf, keys, order, features, label, params)
-        out = pdf[keep].copy()
-        out["forecast"] = res.prediction
-        return out
+    def run(batches):
+        for pdf in _model_chunks(batches, keys):
+            _, model, results = _fit_chunk(pdf, keys, features, label, params)
+            pred = np.empty(len(pdf))
+            for j, res in enumerate(results):
+                pred[model == j] = res.prediction
+            out = pdf[keep].copy()
+            out["forecast"] = pred
+            yield out
 
     data = rows.select(*dict.fromkeys([*keep, *features, *extra]))
-    return _by_model(data, keys, partitions).applyInPandas(run, schema)
+    return _by_model(data, keys, order, partitions).mapInPandas(run, schema)
 
 
 def fit_curves(rows: DataFrame, keys: list[str], order: list[str], features: list[str], label: str,
@@ -109,19 +152,24 @@ def fit_curves(rows: DataFrame, keys: list[str], order: list[str], features: lis
     ])
     extra = [c for c in PARAM_COLUMNS if c in rows.columns]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, res = _fit(pdf, keys, order, features, label, params)
-        n = len(res.train_rmse)
-        out = pd.DataFrame({k: [pdf[k].iloc[0]] * n for k in keys})
-        out["round"] = np.arange(1, n + 1, dtype=np.int32)
-        out["train_rmse"] = res.train_rmse
-        out["holdout_rmse"] = res.holdout_rmse
-        out["rounds_run"] = np.int32(res.rounds_run)
-        out["best_round"] = np.int32(res.best_round)
-        return out
+    def run(batches):
+        for pdf in _model_chunks(batches, keys):
+            starts, _, results = _fit_chunk(pdf, keys, features, label, params)
+            parts = []
+            for j, res in enumerate(results):
+                n = len(res.train_rmse)
+                out = pd.DataFrame({k: [pdf[k].iloc[starts[j]]] * n for k in keys})
+                out["round"] = np.arange(1, n + 1, dtype=np.int32)
+                out["train_rmse"] = res.train_rmse
+                out["holdout_rmse"] = res.holdout_rmse
+                out["rounds_run"] = np.int32(res.rounds_run)
+                out["best_round"] = np.int32(res.best_round)
+                parts.append(out)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
 
     data = rows.select(*dict.fromkeys([*keys, *order, "role", label, *features, *extra]))
-    return _by_model(data, keys, partitions).applyInPandas(run, schema)
+    return _by_model(data, keys, order, partitions).mapInPandas(run, schema)
 
 
 def model_rows(split: DataFrame, horizon: DataFrame | None, keys: list[str], order: list[str],

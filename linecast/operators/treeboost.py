@@ -81,6 +81,16 @@ def _rmse(objective, margin, y):
     return float(np.sqrt(np.mean((pred - y) ** 2)))
 
 
+def _encode_missing(X):
+    X = np.array(X, dtype=np.float64)
+    for f in range(X.shape[1]):
+        miss = np.isnan(X[:, f])
+        if miss.any():
+            present = X[~miss, f]
+            X[miss, f] = (present.min() - 1.0) if present.size else 0.0
+    return X
+
+
 def boost(X: np.ndarray, y: np.ndarray, role: np.ndarray, params: BoostParams, seed: int = 0) -> BoostResult:
     """Fit on rows with role TRAIN, watch rows with role HOLDOUT, score all rows.
 
@@ -88,32 +98,51 @@ def boost(X: np.ndarray, y: np.ndarray, role: np.ndarray, params: BoostParams, s
     every present value.  Rows are processed in the given order, so callers
     sort a group by its date (and hour) first for reproducible sums.
     """
-    X = np.array(X, dtype=np.float64)
-    for f in range(X.shape[1]):
-        miss = np.isnan(X[:, f])
-        if miss.any():
-            present = X[~miss, f]
-            X[miss, f] = (present.min() - 1.0) if present.size else 0.0
-    y = np.asarray(y, dtype=np.float64)
-    role = np.asarray(role)
-    order = np.argsort(role, kind="stable")  # train rows first, then holdout, then score-only
-    X, y, role = X[order], y[order], role[order]
-    n_tr = int(np.sum(role == TRAIN))
-    ho = role == HOLDOUT
-    n, F = X.shape
-    base = 0.0 if params.objective == "logistic" else 0.5
+    return boost_many(X, y, role, np.zeros(len(y), dtype=np.int64), [params], [seed])[0]
 
-    if n_tr == 0:
-        pred = np.full(n, 0.5)
-        res = BoostResult(pred, np.array([]), np.array([]), 0, 0)
-    elif np.all(y[:n_tr] == y[0]):
-        res = _boost_constant(y, ho, n_tr, params, base)
-    else:
-        res = _boost_trees(X, y, ho, n_tr, params, base, seed)
-    back = np.empty_like(res.prediction)
-    back[order] = res.prediction
-    res.prediction = back
-    return res
+
+def boost_many(X, y, role, model, params: list[BoostParams], seeds: list[int]) -> list[BoostResult]:
+    """Fit one model per value of ``model`` (0..M-1, rows of a model in
+    their processing order) and return a result per model, its
+    ``prediction`` holding that model's rows in input order.
+
+    The trees of all models grow together: at every level the nodes of all
+    models share one histogram pass, while each node keeps its own model's
+    depth limit, learning rate and column sample, so a model's result does
+    not depend on which other models share the batch.
+    """
+    X = _encode_missing(X)
+    y = np.asarray(y, dtype=np.float64)
+    role = np.asarray(role).astype(np.int64)
+    model = np.asarray(model).astype(np.int64)
+    M = len(params)
+    rows_of = [np.flatnonzero(model == m) for m in range(M)]
+    results: list[BoostResult | None] = [None] * M
+    tree_models = []
+    for m in range(M):
+        r = rows_of[m]
+        tr = r[role[r] == TRAIN]
+        base = 0.0 if params[m].objective == "logistic" else 0.5
+        if tr.size == 0:
+            results[m] = BoostResult(np.full(r.size, 0.5), np.array([]), np.array([]), 0, 0)
+        elif np.all(y[tr] == y[tr[0]]):
+            order = np.argsort(role[r], kind="stable")
+            rr = r[order]
+            res = _boost_constant(y[rr], role[rr] == HOLDOUT, tr.size, params[m], base)
+            back = np.empty(r.size)
+            back[order] = res.prediction
+            res.prediction = back
+            results[m] = res
+        else:
+            tree_models.append(m)
+    if tree_models:
+        idx = np.concatenate([rows_of[m] for m in tree_models])
+        local = np.repeat(np.arange(len(tree_models)), [rows_of[m].size for m in tree_models])
+        outs = _boost_trees(X[idx], y[idx], role[idx], local, [params[m] for m in tree_models],
+                            [seeds[m] for m in tree_models])
+        for j, m in enumerate(tree_models):
+            results[m] = outs[j]
+    return results
 
 
 def _boost_constant(y, ho, n_tr, params, base):
@@ -155,118 +184,181 @@ def _boost_constant(y, ho, n_tr, params, base):
     return BoostResult(np.full(len(y), final), np.array(tr_curve), np.array(ho_curve), rnd, best_round)
 
 
-def _boost_trees(X, y, ho, n_tr, params, base, seed):
-    obj, eta, lam, mcw = params.objective, params.eta, params.reg_lambda, params.min_child_weight
+def _boost_trees(X, y, role, mod, params, seeds):
+    """Level-wise growth of the trees of M models at once (rows grouped by model)."""
+    p0 = params[0]
+    obj, lam, mcw, gamma = p0.objective, p0.reg_lambda, p0.min_child_weight, p0.gamma
+    logistic = obj == "logistic"
     n, F = X.shape
-    Xtr = X[:n_tr]
-    # Bin each feature by the rank of its distinct training values.  A feature
-    # with one training value can never split and is left out.
+    M = len(params)
+    eta_m = np.array([p.eta for p in params])
+    depth_m = np.array([p.max_depth for p in params])
+    rounds_m = np.array([p.max_rounds for p in params])
+    patience_m = np.array([-1 if p.patience is None else p.patience for p in params])
+    ncols_m = np.array([max(1, int(np.floor(p.colsample_bytree * F + 1e-9))) for p in params])
+    rngs = [np.random.default_rng(s) for s in seeds]
+    sampled = np.flatnonzero(ncols_m < F)
+    tr = role == TRAIN
+    ho = role == HOLDOUT
+    tr_idx = np.flatnonzero(tr)
+    # Bin each feature by the rank of its distinct training values over all
+    # models; a threshold still lies between values present in the node.
+    # Bins of all features sit side by side: a node's histogram has one slot
+    # per (feature, value).
+    Xtr = X[tr_idx]
     uniq = [np.unique(Xtr[:, f]) for f in range(F)]
     feats = [f for f in range(F) if len(uniq[f]) > 1] or [0]
     Fs = len(feats)
-    V = max(len(uniq[f]) for f in feats)
-    U = np.full((Fs, V + 1), np.inf)
-    xv = np.empty((n_tr, Fs), dtype=np.int64)
+    widths = np.array([len(uniq[f]) for f in feats])
+    starts = np.concatenate([[0], np.cumsum(widths)[:-1]])
+    B = int(widths.sum())
+    values = np.concatenate([uniq[f] for f in feats])
+    feat_of_bin = np.repeat(np.arange(Fs), widths)
+    start_of_bin = np.repeat(starts, widths)
+    xb = np.empty((tr_idx.size, Fs), dtype=np.int64)
     for j, f in enumerate(feats):
-        U[j, : len(uniq[f])] = uniq[f]
-        xv[:, j] = j * V + np.searchsorted(uniq[f], Xtr[:, f])
+        xb[:, j] = starts[j] + np.searchsorted(uniq[f], Xtr[:, f])
     Xs = X[:, feats]
-    FV = Fs * V
-    vpos = np.arange(V)
-
-    n_cols = max(1, int(np.floor(params.colsample_bytree * F + 1e-9)))
-    rng = np.random.default_rng(seed)
-    margin = np.full(n, base)
-    y_tr, y_ho = y[:n_tr], y[ho]
-    has_ho = bool(np.any(ho))
-    best, best_round = np.inf, 0
+    feats_arr = np.array(feats)
+    first_width = int(widths[0])
+
+    mod_tr = mod[tr_idx]
+    y_tr = y[tr_idx]
+    n_tr_m = np.bincount(mod_tr, minlength=M)
+    ho_idx = np.flatnonzero(ho)
+    mod_ho = mod[ho_idx]
+    n_ho_m = np.bincount(mod_ho, minlength=M)
+    has_ho = n_ho_m > 0
+    margin = np.full(n, 0.0 if logistic else 0.5)
     best_pred = margin.copy()
-    tr_curve, ho_curve = [], []
+    best = np.full(M, np.inf)
+    best_round = np.zeros(M, dtype=np.int64)
+    rounds_run = np.zeros(M, dtype=np.int64)
+    live_m = np.ones(M, dtype=bool)
+    curve_live, curve_tr, curve_ho = [], [], []
     rnd = 0
-    for rnd in range(1, params.max_rounds + 1):
-        g, h = _grad_hess(obj, margin[:n_tr], y_tr)
-        feat_ok = None
-        if n_cols < F:
-            allowed = np.zeros(F, dtype=bool)
-            allowed[rng.permutation(F)[:n_cols]] = True
-            feat_ok = allowed[feats][None, :, None]
-        node = np.zeros(n, dtype=np.int64)  # node of each row at this level, -1 once in a leaf
-        K = 1
+    while live_m.any():
+        rnd += 1
+        live_rows = live_m[mod]
+        p = 1.0 / (1.0 + np.exp(-margin[tr_idx])) if logistic else margin[tr_idx]
+        g = p - y_tr
+        h = p * (1.0 - p) if logistic else np.ones_like(g)
+        feat_ok_m = None
+        if sampled.size:
+            feat_ok_m = np.ones((M, Fs), dtype=bool)
+            for m in sampled:
+                if live_m[m]:
+                    allowed = np.zeros(F, dtype=bool)
+                    allowed[rngs[m].permutation(F)[: ncols_m[m]]] = True
+                    feat_ok_m[m] = allowed[feats_arr]
+        node_model = np.flatnonzero(live_m)
+        root = np.full(M, -1)
+        root[node_model] = np.arange(node_model.size)
+        node = np.where(live_rows, root[mod], -1)
+        K = node_model.size
         step = np.zeros(n)
-        for depth in range(params.max_depth + 1):
-            ids = node[:n_tr]
+        for depth in range(int(depth_m[live_m].max()) + 1):
+            ids = node[tr_idx]
             live = ids >= 0
-            all_live = bool(live.all())
-            if not all_live and not live.any():
+            if not live.any():
                 break
-            li = ids if all_live else ids[live]
-            gw = g if all_live else g[live]
-            hw = h if all_live else h[live]
-            if depth == params.max_depth:
+            li, gw, hw = ids[live], g[live], h[live]
+            if depth == depth_m[live_m].max():
                 GT = np.bincount(li, weights=gw, minlength=K)
                 HT = np.bincount(li, weights=hw, minlength=K)
                 alive = node >= 0
-                step[alive] = (-eta * GT / (HT + lam))[node[alive]]
+                step[alive] = (-eta_m[node_model] * GT / (HT + lam))[node[alive]]
                 break
-            flat = (li[:, None] * FV + (xv if all_live else xv[live])).ravel()
-            cnt = np.bincount(flat, minlength=K * FV).reshape(K, Fs, V)
-            GL = np.bincount(flat, weights=np.repeat(gw, Fs), minlength=K * FV).reshape(K, Fs, V).cumsum(axis=2)
-            CL = cnt.cumsum(axis=2)
-            if obj == "squared":
-                HL = CL.astype(np.float64)
+            flat = (li[:, None] * B + xb[live]).ravel()
+            size = K * B
+            zero = np.zeros((K, 1))
+            cnt = np.bincount(flat, minlength=size)
+            Cp = np.hstack([zero, cnt.reshape(K, B).cumsum(axis=1)])
+            Gp = np.hstack([zero, np.bincount(flat, weights=np.repeat(gw, Fs), minlength=size).reshape(K, B).cumsum(axis=1)])
+            if logistic:
+                Hp = np.hstack([zero, np.bincount(flat, weights=np.repeat(hw, Fs), minlength=size).reshape(K, B).cumsum(axis=1)])
             else:
-                HL = np.bincount(flat, weights=np.repeat(hw, Fs), minlength=K * FV).reshape(K, Fs, V).cumsum(axis=2)
-            GT, HT, CT = GL[:, 0, -1], HL[:, 0, -1], CL[:, 0, -1]
-            GR = GT[:, None, None] - GL
-            HR = HT[:, None, None] - HL
-            valid = (CL > 0) & (CL < CT[:, None, None]) & (HL >= mcw) & (HR >= mcw)
-            if feat_ok is not None:
-                valid &= feat_ok
+                Hp = Cp
+            GT, HT, CT = Gp[:, first_width], Hp[:, first_width], Cp[:, first_width]
+            # candidate splits: after each value present in a node, while
+            # rows with larger values of that feature remain
+            nz = np.flatnonzero(cnt)
+            k, b = nz // B, nz % B
+            sb = start_of_bin[b]
+            CL = Cp[k, b + 1] - Cp[k, sb]
+            GL = Gp[k, b + 1] - Gp[k, sb]
+            HL = CL if not logistic else Hp[k, b + 1] - Hp[k, sb]
+            GR, HR = GT[k] - GL, HT[k] - HL
+            # the hessian test allows for rounding in the running sums
+            valid = (CL < CT[k]) & (HL >= mcw - 1e-9) & (HR >= mcw - 1e-9)
+            if feat_ok_m is not None:
+                valid &= feat_ok_m[node_model[k], feat_of_bin[b]]
             with np.errstate(divide="ignore", invalid="ignore"):
-                gain = GL * GL / (HL + lam) + GR * GR / (HR + lam)
-            gain = np.where(valid, gain - (GT * GT / (HT + lam))[:, None, None], -np.inf).reshape(K, FV)
-            top = gain.max(axis=1)
-            splits = top > params.gamma
-            alive = node >= 0
-            idx = np.flatnonzero(alive)
-            nk = node[idx]
+                gain = GL * GL / (HL + lam) + GR * GR / (HR + lam) - (GT * GT / (HT + lam))[k]
+            gain = np.where(valid, gain, -np.inf)
+            top = np.full(K, -np.inf)
+            seg = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
+            top[k[seg]] = np.maximum.reduceat(gain, seg)
+            splits = (top > gamma) & (depth < depth_m[node_model])
+            alive = np.flatnonzero(node >= 0)
+            nk = node[alive]
             done = ~splits[nk]
             if done.any():
-                leaf = -eta * GT / (HT + lam)
-                step[idx[done]] = leaf[nk[done]]
-                node[idx[done]] = -1
-            go = idx[~done]
+                leaf = -eta_m[node_model] * GT / (HT + lam)
+                step[alive[done]] = leaf[nk[done]]
+                node[alive[done]] = -1
+            go = alive[~done]
             if go.size == 0:
                 break
             sk = np.flatnonzero(splits)
-            tol = 1e-9 * np.abs(top[sk])
-            pick = np.argmax(gain[sk] >= (top[sk] - tol)[:, None], axis=1)
-            fj, vb = pick // V, pick % V
-            # threshold: midway to the next value present in the node
-            later = (cnt[sk, fj] > 0) & (vpos[None, :] > vb[:, None])
-            nxt = np.argmax(later, axis=1)
+            # first candidate within tolerance of the node's best: earlier
+            # feature, then lower threshold
+            tol = 1e-9 * np.abs(top)
+            ok = np.flatnonzero(splits[k] & (gain >= (top - tol)[k]))
+            first = ok[np.r_[True, k[ok][1:] != k[ok][:-1]]]
             thr = np.full(K, np.inf)
             fk = np.zeros(K, dtype=np.int64)
-            thr[sk] = 0.5 * (U[fj, vb] + U[fj, nxt])
-            fk[sk] = fj
+            # the next candidate slot of the node is the next value present
+            # in the same feature (rows with larger values remain)
+            thr[k[first]] = 0.5 * (values[b[first]] + values[b[first + 1]])
+            fk[k[first]] = feat_of_bin[b[first]]
             child = np.cumsum(splits) - 1  # position of a split node among split nodes
             gk = node[go]
             right = Xs[go, fk[gk]] >= thr[gk]
             node[go] = 2 * child[gk] + right
-            K = 2 * len(sk)
+            node_model = np.repeat(node_model[sk], 2)
+            K = 2 * sk.size
         margin += step
-        tr_curve.append(_rmse(obj, margin[:n_tr], y_tr))
-        if has_ho:
-            r = _rmse(obj, margin[ho], y_ho)
-            ho_curve.append(r)
-            if r < best:
-                best, best_round = r, rnd
-                best_pred = margin.copy()
-            elif params.patience is not None and rnd - best_round >= params.patience:
-                break
-        else:
-            ho_curve.append(np.nan)
-    if not has_ho or params.patience is None:
-        best_round, best_pred = rnd, margin
-    pred = _sigmoid(best_pred) if obj == "logistic" else best_pred
-    return BoostResult(pred, np.array(tr_curve), np.array(ho_curve), rnd, best_round)
+        # per-model RMSE on training and holdout rows
+        pt = 1.0 / (1.0 + np.exp(-margin[tr_idx])) if logistic else margin[tr_idx]
+        tr_rmse = np.sqrt(np.bincount(mod_tr, weights=(pt - y_tr) ** 2, minlength=M) / np.maximum(n_tr_m, 1))
+        ph = 1.0 / (1.0 + np.exp(-margin[ho_idx])) if logistic else margin[ho_idx]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            ho_rmse = np.sqrt(np.bincount(mod_ho, weights=(ph - y[ho_idx]) ** 2, minlength=M) / n_ho_m)
+        ho_rmse[~has_ho] = np.nan
+        curve_live.append(np.flatnonzero(live_m))
+        curve_tr.append(tr_rmse[live_m])
+        curve_ho.append(ho_rmse[live_m])
+        rounds_run[live_m] = rnd
+        improved = live_m & has_ho & (ho_rmse < best)
+        if improved.any():
+            best[improved] = ho_rmse[improved]
+            best_round[improved] = rnd
+            sel = improved[mod]
+            best_pred[sel] = margin[sel]
+        stop = live_m & (((patience_m >= 0) & has_ho & (rnd - best_round >= patience_m)) | (rnd >= rounds_m))
+        live_m &= ~stop
+    last = ~has_ho | (patience_m < 0)
+    best_round[last] = rounds_run[last]
+    sel = last[mod]
+    best_pred[sel] = margin[sel]
+    pred = 1.0 / (1.0 + np.exp(-best_pred)) if logistic else best_pred
+    # per-model curves
+    tr_c = [[] for _ in range(M)]
+    ho_c = [[] for _ in range(M)]
+    for ms, a, b in zip(curve_live, curve_tr, curve_ho):
+        for j, m in enumerate(ms):
+            tr_c[m].append(a[j])
+            ho_c[m].append(b[j])
+    return [BoostResult(pred[mod == m], np.array(tr_c[m]), np.array(ho_c[m]), int(rounds_run[m]), int(best_round[m]))
+            for m in range(M)]

@@ -31,7 +31,7 @@ def brute_force(X, y, rounds, depth, eta, logistic=False, lam=1.0, mcw=1.0):
                         left = rows[X[rows, f] < t]
                         right = rows[X[rows, f] >= t]
                         GL, HL, GR, HR = g[left].sum(), h[left].sum(), g[right].sum(), h[right].sum()
-                        if HL < mcw or HR < mcw:
+                        if HL < mcw - 1e-9 or HR < mcw - 1e-9:
                             continue
                         gain = GL**2 / (HL + lam) + GR**2 / (HR + lam) - G**2 / (H + lam)
                         if gain > 0 and (best is None or gain > best[0] * (1 + 1e-9)):
@@ -107,3 +107,36 @@ def test_missing_values_sort_below_present_ones():
     y = np.array([10.0, 0.0, 0.0, 0.0])
     r = boost(X, y, np.zeros(4, int), BoostParams(eta=1.0, max_depth=1, max_rounds=1))
     assert r.prediction[0] > r.prediction[1] == pytest.approx(r.prediction[3])
+
+
+def test_batched_models_equal_models_fitted_alone():
+    rng = np.random.default_rng(11)
+    Xs, ys, roles, mods, params, seeds = [], [], [], [], [], []
+    for m in range(7):
+        n = int(rng.integers(20, 120))
+        X = rng.integers(1, 12, (n, 4)).astype(float)
+        if m == 3:
+            X[rng.random(n) < 0.2, 1] = np.nan
+        y = (rng.random(n) < 0.3).astype(float) if m % 2 else 50 + 3 * X[:, 0] + rng.normal(0, 5, n)
+        if m == 5:
+            y = np.ones(n)  # constant labels
+        role = np.where(rng.random(n) < 0.7, TRAIN, np.where(rng.random(n) < 0.5, HOLDOUT, SCORE))
+        Xs.append(X), ys.append(y), roles.append(role), mods.append(np.full(n, m))
+        params.append(BoostParams(objective="logistic" if m % 2 else "squared", eta=0.2 + 0.05 * m,
+                                  max_depth=1 + m % 3, max_rounds=60, patience=5 if m != 4 else None,
+                                  colsample_bytree=0.5 if m in (2, 6) else 1.0))
+        seeds.append(100 + m)
+    from linecast.operators.treeboost import boost_many
+
+    squared = [m for m in range(7) if m % 2 == 0]
+    logistic = [m for m in range(7) if m % 2 == 1]
+    for group in (squared, logistic):
+        many = boost_many(np.vstack([Xs[m] for m in group]), np.concatenate([ys[m] for m in group]),
+                          np.concatenate([roles[m] for m in group]),
+                          np.concatenate([np.full(len(ys[m]), j) for j, m in enumerate(group)]),
+                          [params[m] for m in group], [seeds[m] for m in group])
+        for j, m in enumerate(group):
+            alone = boost(Xs[m], ys[m], roles[m], params[m], seeds[m])
+            assert many[j].rounds_run == alone.rounds_run and many[j].best_round == alone.best_round
+            assert np.allclose(many[j].prediction, alone.prediction, rtol=1e-12, atol=1e-12)
+            assert np.allclose(many[j].train_rmse, alone.train_rmse, rtol=1e-12)
