@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecast.functions.columns import FEATURES, FIRST_HOUR, LAST_HOUR, clamp_hour, is_regular_day
+from linecast.functions.columns import FEATURES, FIRST_HOUR, LAST_HOUR, clamp_hour, is_regular_day, occurred
 from linecast.operators.calendar import CALENDAR_COLUMNS, bounded_broadcast
 from linecast.operators.cleaning import dedupe_groups
 
@@ -217,12 +217,7 @@ def item_demand_labels(demand: DataFrame, calendar: DataFrame, start, end) -> Da
     s, e = _d(start), _d(end)
     items = demand.filter(F.col("item").isNotNull()).select("item").distinct()
     days = horizon(items, calendar, s, e)
-    hits = (
-        demand.filter(F.col("item").isNotNull() & F.col("avail_date").between(F.lit(s), F.lit(e)))
-        .select("item", F.col("avail_date").alias("date"))
-        .distinct()
-        .withColumn("label", F.lit(1))
-    )
-    return days.join(hits, ["item", "date"], "left").select(
-        "item", "date", *FEATURES, F.coalesce("label", F.lit(0)).alias("label")
+    counts = item_demand_counts(demand.filter(F.col("avail_date").between(F.lit(s), F.lit(e))))
+    return days.join(counts, ["item", "date"], "left").select(
+        "item", "date", *FEATURES, occurred(F.col("lines")).alias("label")
     )

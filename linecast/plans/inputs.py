@@ -13,7 +13,7 @@ from linecast.functions.columns import FEATURES
 from linecast.operators import calendar as cal_ops
 from linecast.operators import cleaning, sampling, series
 from linecast.plans import settings as S
-from linecast.sources.tables import read_table
+from linecast.sources.tables import read_table, run_query
 
 
 def _t(spark, base, name):
@@ -77,9 +77,25 @@ def hourly_volume_series_folded(spark: SparkSession, base: str) -> DataFrame:
     return series.hourly_series(_t(spark, base, "loose_volume"), "fold")
 
 
+VOLUME_SLICE_SQL = """
+SELECT whse, equipment, avail_date AS date, avail_hour AS hour, sum(lines) AS lines, count(*) AS rows
+FROM loose_volume
+WHERE array_contains(:whses, whse) AND array_contains(:equipment, equipment)
+  AND avail_date BETWEEN :start AND :end
+GROUP BY whse, equipment, avail_date, avail_hour
+"""
+
+
 def select_volume_slice(spark: SparkSession, base: str, whses=(1, 100), equipment=("FLOWRACK", "PALLET"),
                         start="2018-01-01", end="2018-03-31") -> DataFrame:
-    return series.volume_slice(_t(spark, base, "loose_volume"), whses, equipment, start, end)
+    """Lines and rows per day and hour for chosen warehouses and equipment
+    types over an inclusive date range, as a parameterised query."""
+    import datetime as dt
+
+    args = {"whses": F.array(*[F.lit(int(w)) for w in whses]),
+            "equipment": F.array(*[F.lit(str(e)) for e in equipment]),
+            "start": F.lit(dt.date.fromisoformat(str(start))), "end": F.lit(dt.date.fromisoformat(str(end)))}
+    return run_query(spark, base, VOLUME_SLICE_SQL, args)
 
 
 def tier_daily_series(spark: SparkSession, base: str) -> DataFrame:

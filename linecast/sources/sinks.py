@@ -146,3 +146,9 @@ def write_table(df: DataFrame, path: str) -> str:
     target = os.path.join(path, run_id())
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Line a frame up with a target schema by column name (order, types and
+    nullability of the target); a missing or incompatible column fails."""
+    return df.to(schema)

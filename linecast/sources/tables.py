@@ -73,3 +73,24 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return reader.parquet(path)
+
+
+def register_views(spark: SparkSession, base_dir: str, names=None) -> list[str]:
+    """Expose tables as temporary views named like the tables (typed reads)."""
+    from pyspark.errors import AnalysisException
+
+    registered = []
+    for name in list(names or SCHEMAS):
+        try:
+            read_table(spark, base_dir, name).createOrReplaceTempView(name)
+            registered.append(name)
+        except AnalysisException:
+            continue  # the folder does not hold this table
+    return registered
+
+
+def run_query(spark: SparkSession, base_dir: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over the tables with named parameters (``:whse``, ``:start``),
+    bound as typed literals rather than pasted into the text."""
+    register_views(spark, base_dir)
+    return spark.sql(sql, args=args or {})
