@@ -215,9 +215,10 @@ def _boost_trees(X, y, role, mod, params, seeds):
     values = np.concatenate([uniq[f] for f in feats])
     feat_of_bin = np.repeat(np.arange(Fs), widths)
     start_of_bin = np.repeat(starts, widths)
-    xb = np.empty((tr_idx.size, Fs), dtype=np.int64)
+    xb_all = np.empty((n, Fs), dtype=np.int64)  # only training rows' bins are used
     for j, f in enumerate(feats):
-        xb[:, j] = starts[j] + np.searchsorted(uniq[f], Xtr[:, f])
+        xb_all[:, j] = starts[j] + np.searchsorted(uniq[f], X[:, f])
+    xb = xb_all[tr_idx]
     Xs = X[:, feats]
     feats_arr = np.array(feats)
     first_width = int(widths[0])
@@ -231,6 +232,12 @@ def _boost_trees(X, y, role, mod, params, seeds):
     has_ho = n_ho_m > 0
     margin = np.full(n, 0.0 if logistic else 0.5)
     best_pred = margin.copy()
+    # Rows of finished models leave the working set once half the models in
+    # it have stopped; their final values are written back first.
+    mod_all = mod
+    all_margin, all_best = margin.copy(), best_pred.copy()
+    W = np.arange(n)
+    work_models = M
     best = np.full(M, np.inf)
     best_round = np.zeros(M, dtype=np.int64)
     rounds_run = np.zeros(M, dtype=np.int64)
@@ -239,6 +246,14 @@ def _boost_trees(X, y, role, mod, params, seeds):
     rnd = 0
     while live_m.any():
         rnd += 1
+        if 2 * int(live_m.sum()) <= work_models:
+            all_margin[W], all_best[W] = margin, best_pred
+            keep = live_m[mod]
+            W, Xs, mod, y, role = W[keep], Xs[keep], mod[keep], y[keep], role[keep]
+            margin, best_pred, xb_all = margin[keep], best_pred[keep], xb_all[keep]
+            tr_idx, ho_idx = np.flatnonzero(role == TRAIN), np.flatnonzero(role == HOLDOUT)
+            xb, mod_tr, y_tr, mod_ho = xb_all[tr_idx], mod[tr_idx], y[tr_idx], mod[ho_idx]
+            n, work_models = W.size, int(live_m.sum())
         live_rows = live_m[mod]
         p = 1.0 / (1.0 + np.exp(-margin[tr_idx])) if logistic else margin[tr_idx]
         g = p - y_tr
@@ -348,11 +363,13 @@ def _boost_trees(X, y, role, mod, params, seeds):
             best_pred[sel] = margin[sel]
         stop = live_m & (((patience_m >= 0) & has_ho & (rnd - best_round >= patience_m)) | (rnd >= rounds_m))
         live_m &= ~stop
+    all_margin[W], all_best[W] = margin, best_pred
+    mod = mod_all
     last = ~has_ho | (patience_m < 0)
     best_round[last] = rounds_run[last]
     sel = last[mod]
-    best_pred[sel] = margin[sel]
-    pred = 1.0 / (1.0 + np.exp(-best_pred)) if logistic else best_pred
+    all_best[sel] = all_margin[sel]
+    pred = 1.0 / (1.0 + np.exp(-all_best)) if logistic else all_best
     # per-model curves
     tr_c = [[] for _ in range(M)]
     ho_c = [[] for _ in range(M)]
