@@ -183,3 +183,67 @@ def model_rows(split: DataFrame, horizon: DataFrame | None, keys: list[str], ord
         parts = parts.unionByName(horizon.select(*cols, F.lit(None).cast("double").alias("label"),
                                                  F.lit(SCORE_ROLE).alias("role")))
     return parts
+
+
+def cross_validate(rows: DataFrame, keys: list[str], order: list[str], features: list[str], label: str,
+                   candidates: list[dict], folds: int, params: BoostParams,
+                   partitions: int | None = None) -> DataFrame:
+    """Fold RMSE of every candidate for every series, one row per
+    (keys, candidate_id, cv_fold).
+
+    ``rows`` hold each series' training rows once, with a ``fold`` column.
+    All candidate fits of a series use the same rows, so the rows are
+    shuffled once per series and expanded to the fits inside the task,
+    instead of being copied once per candidate before the shuffle.  When
+    ``keys`` include ``cv_fold`` (rows copied once per fold), a group fits
+    only that fold, which spreads few series over more tasks.  A fit trains
+    on the rows outside its fold and scores the fold.
+    """
+    fields = {f.name: f for f in rows.schema.fields}
+    series_keys = [k for k in keys if k != "cv_fold"]
+    schema = T.StructType([fields[c] for c in series_keys] + [
+        T.StructField("candidate_id", T.IntegerType()), T.StructField("cv_fold", T.IntegerType()),
+        T.StructField("rmse", T.DoubleType()),
+    ])
+
+    def run(batches):
+        for pdf in _model_chunks(batches, keys):
+            starts = _model_starts(pdf, keys)
+            bounds = np.append(starts, len(pdf))
+            Xs, ys, roles, models, plist, seeds, meta = [], [], [], [], [], [], []
+            for j in range(len(starts)):
+                part = pdf.iloc[bounds[j]:bounds[j + 1]]
+                X = part[features].astype("float64").to_numpy()
+                y = part[label].astype("float64").to_numpy()
+                fold = part["fold"].to_numpy()
+                key_vals = [part[k].iloc[0] for k in series_keys]
+                fold_list = [int(part["cv_fold"].iloc[0])] if "cv_fold" in keys else range(1, folds + 1)
+                for cand, k in [(c, f) for c in candidates for f in fold_list]:
+                    Xs.append(X)
+                    ys.append(y)
+                    roles.append(np.where(fold == k, SCORE_ROLE, TRAIN_ROLE))
+                    models.append(np.full(len(y), len(plist)))
+                    plist.append(BoostParams(**{**params.__dict__, "eta": float(cand["eta"]),
+                                                "max_depth": int(cand["max_depth"]),
+                                                "colsample_bytree": float(cand["colsample_bytree"]),
+                                                "max_rounds": int(cand["rounds"])}))
+                    seeds.append(stable_seed(*key_vals, cand["candidate_id"], k))
+                    meta.append((*key_vals, cand["candidate_id"], k))
+            if not plist:
+                continue
+            role = np.concatenate(roles)
+            y = np.concatenate(ys)
+            model = np.concatenate(models)
+            results = boost_many(np.vstack(Xs), y, role, model, plist, seeds)
+            out = []
+            for m, res in enumerate(results):
+                sel = model == m
+                scored = role[sel] == SCORE_ROLE
+                err = res.prediction[scored] - y[sel][scored]
+                if err.size:
+                    out.append((*meta[m], float(np.sqrt(np.mean(err * err)))))
+            yield pd.DataFrame(out, columns=[*series_keys, "candidate_id", "cv_fold", "rmse"]).astype(
+                {"candidate_id": "int32", "cv_fold": "int32"})
+
+    data = rows.select(*dict.fromkeys([*keys, *order, "fold", label, *features]))
+    return _by_model(data, keys, order, partitions).mapInPandas(run, schema)
