@@ -150,5 +150,9 @@ def write_table(df: DataFrame, path: str) -> str:
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Line a frame up with a target schema by column name (order, types and
-    nullability of the target); a missing or incompatible column fails."""
+    nullability of the target).  A target column missing from the frame is
+    an error rather than a column of NULLs; an incompatible type fails too."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for the target schema: {missing}")
     return df.to(schema)
