@@ -34,11 +34,17 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as a new table in the shared checkpoint folder and read it back.
 
     Later steps start from that table, so a lost executor never repeats the
-    work before it, and a result used twice is computed once.
+    work before it, and a result used twice is computed once.  Spark deletes the
+    shuffle files of a finished step when its driver collects garbage, so that is
+    asked for here; else they pile up over a job of many steps.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/corpus/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    schema = df.schema
+    del df
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
 
 
 def add_columns(row: str, names: list[str], new: dict[str, Column]) -> list[Column]:
