@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable
 
@@ -43,6 +44,7 @@ def stored(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     schema = df.schema
     del df
+    gc.collect()  # else Python keeps the plan, and with it the shuffle, alive
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)
 

@@ -32,6 +32,8 @@ SHINGLE = 5
 SIMILAR = 75
 #: Hundredths of a set that the first pass looks at beyond the part that must meet a partner at all.
 EXTRA = 15
+#: Documents of a list that the others are compared with before all that are still apart meet.
+LEADERS = 8
 
 
 def hundredths(n: int, percent: int) -> int:
@@ -94,6 +96,12 @@ def _close_in_size(m: Column, n: Column) -> Column:
     return 100 * F.least(m, n) >= SIMILAR * F.greatest(m, n)
 
 
+def _can_reach(m: Column, m_left: Column, n: Column, n_left: Column) -> Column:
+    """Whether sets of these sizes can be similar when this is the first shingle they share:
+    no more than what is left from here on can be common."""
+    return _close_in_size(m, n) & ((100 + SIMILAR) * F.least(m_left, n_left) >= SIMILAR * (m + n))
+
+
 def _candidates(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Full sets of the documents that may have a partner: one per distinct set."""
     one = sketches.filter("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc"))
@@ -103,18 +111,21 @@ def _candidates(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     least_partner = F.ceil(F.col("n") * SIMILAR / 100)
     needed = F.ceil(least_partner * EXTRA / 100)
     looked_at = F.col("n") - least_partner + F.ceil(F.col("n") * EXTRA / 100)
-    maybe = one.join(alone, "doc", "left").filter(looked_at - F.coalesce("own", F.lit(0)) >= needed).select(F.col("doc").alias("doc_id"))
+    maybe = stored(one.join(alone, "doc", "left").filter(looked_at - F.coalesce("own", F.lit(0)) >= needed).select(F.col("doc").alias("doc_id")))
     return docs.select("doc_id", "text").join(maybe, "doc_id", "left_semi").mapInPandas(_full_sets, "doc long, shingles array<long>")
 
 
 def _short_lists(sets: DataFrame) -> DataFrame:
-    """``(shingle, doc, n, leader)``: each document's lists but for the T - 1 longest, where others are on them too."""
+    """``(shingle, doc, n, left, leader)``: each document's lists but for the T - 1 longest, where others are on them too.
+
+    ``left`` counts the document's shared shingles from this list on, in order of length."""
     entries = sets.select("doc", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("length"), F.min("doc").alias("leader")).filter("length > 1")
     by_length = Window.partitionBy("doc").orderBy("length", "shingle")
     common = entries.join(lists, "shingle").withColumns({
         "nth": F.row_number().over(by_length), "met": F.count("*").over(Window.partitionBy("doc"))})
-    return common.filter(F.col("nth") <= F.col("met") - F.ceil(F.col("n") * SIMILAR / 100) + 1).select("shingle", "doc", "n", "leader")
+    return common.filter(F.col("nth") <= F.col("met") - F.ceil(F.col("n") * SIMILAR / 100) + 1).select(
+        "shingle", "doc", "n", (F.col("met") - F.col("nth") + 1).alias("left"), "leader")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -136,6 +147,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         _close_in_size(F.col("n"), F.col("m"))).select("a", F.col("leader").alias("b"))
     links = stored(_linked(first, sets))
     groups = stored(components(links))
+    links = links.unionByName(stored(_linked(_more_leaders(short, groups), sets)))
+    groups = stored(components(links))
     links = links.unionByName(stored(_linked(_still_apart(short, groups), sets)))
     equal = known.filter("n > 0").join(known.filter("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("b")), ["set_id", "n"])
     groups = components(links.unionByName(equal.select(F.col("doc_id").alias("a"), "b")))
@@ -143,21 +156,41 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _mixed_lists(short: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(shingle, doc, n, left, group, main)`` of the short lists whose documents are not all
+    joined yet; ``main`` is the largest group on the list."""
+    named = stored(short.join(groups, F.col("doc") == F.col("node"), "left").select(
+        "shingle", "doc", "n", "left", F.coalesce("component", "doc").alias("group")))
+    counted = named.groupBy("shingle", "group").agg(F.count("*").alias("size"))
+    main = counted.groupBy("shingle").agg(F.max(F.struct("size", "group")).alias("top"), F.count("*").alias("groups")).filter("groups > 1").select(
+        "shingle", F.col("top.group").alias("main"))
+    return named.join(main, "shingle")
+
+
+def _more_leaders(short: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of each document on a mixed list with a few others on it.
+
+    The others are picked by hash, so the lists of one group of near copies pick the
+    same ones.  This joins groups whose copies drifted apart from the first leader.
+    """
+    mixed_lists = stored(_mixed_lists(short, groups))
+    picked = mixed_lists.groupBy("shingle").agg(F.array_distinct(F.array(*[
+        F.min_by(F.struct(F.col("doc").alias("b"), F.col("n").alias("m"), F.col("left").alias("m_left"), F.col("group").alias("own")), F.xxhash64("doc", F.lit(i))) for i in range(LEADERS)])).alias("picked"))
+    met = mixed_lists.join(picked, "shingle").select("doc", "n", "left", "group", F.explode("picked").alias("p")).filter(
+        (F.col("group") != F.col("p.own")) & _can_reach(F.col("n"), F.col("left"), F.col("p.m"), F.col("p.m_left")))
+    return met.select(F.greatest("doc", "p.b").alias("a"), F.least("doc", "p.b").alias("b")).distinct()
+
+
 def _still_apart(short: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs on a common short list that no chain of links joins yet.
 
     On each list the documents outside its largest group meet all the others, so a
     list whose documents are all joined costs nothing.
     """
-    named = stored(short.join(groups, F.col("doc") == F.col("node"), "left").select(
-        "shingle", "doc", "n", F.coalesce("component", "doc").alias("group")))
-    counted = named.groupBy("shingle", "group").agg(F.count("*").alias("size"))
-    main = counted.groupBy("shingle").agg(F.max(F.struct("size", "group")).alias("top"), F.count("*").alias("groups")).filter("groups > 1").select(
-        "shingle", F.col("top.group").alias("main"))
-    mixed_lists = named.join(main, "shingle")
-    outside = mixed_lists.filter("group <> main").select("shingle", F.col("doc").alias("a"), F.col("n").alias("m"), F.col("group").alias("own"))
+    mixed_lists = stored(_mixed_lists(short, groups))
+    outside = mixed_lists.filter("group <> main").select("shingle", F.col("doc").alias("a"), F.col("n").alias("m"), F.col("left").alias("m_left"), F.col("group").alias("own"))
     met = outside.join(mixed_lists, "shingle").filter((F.col("group") != F.col("own")) & ((F.col("group") == F.col("main")) | (F.col("doc") < F.col("a")))
-                                                      & _close_in_size(F.col("n"), F.col("m")))
+                                                      & _can_reach(F.col("n"), F.col("left"), F.col("m"), F.col("m_left")))
     return met.select("a", F.col("doc").alias("b")).distinct()
 
 
