@@ -20,6 +20,8 @@ RADIUS, BLOCKS = 3, 4
 SHINGLE, SIMILARITY = 5, 0.75
 #: Window length in words, and the shortest item it serves.  Shorter items are ordinary phrases and never match.
 WINDOWS = {8: 15, 4: 7}
+#: Hash slots that stand for the documents with hits.
+SLOTS = 262_144
 
 
 def plain_words(text: Column) -> Column:
@@ -116,7 +118,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return texts.limit(0).select("doc_id", "text_hash", F.lit(None).cast(benchmark.schema["item_id"].dataType).alias("item_id"),
                                      F.lit(0).alias("start_word"), F.lit(0.0).alias("similarity"))
     near = stored(near)
-    places = near.join(texts, ["doc_id", "text_hash"]).join(items, "item_id")
+    # Only texts that may have a hit are shuffled; at most SLOTS rows are broadcast to tell which.
+    slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLOTS))
+    wanted = F.broadcast(near.select(slot.alias("slot")).distinct())
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").withColumn("slot", slot).join(wanted, "slot", "left_semi").drop("slot")
+    places = near.join(whole, ["doc_id", "text_hash"]).withColumn("doc_words", plain_words(F.col("text"))).join(items, "item_id")
     stretch = F.slice("doc_words", F.greatest(F.lit(1), F.col("start_word") + 1), F.col("n") + F.least(F.lit(0), F.col("start_word")))
     checked = places.withColumn("similarity", _weighted_similarity(stretch, F.col("item_words"))).filter(F.col("similarity") >= SIMILARITY)
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("before"))).alias("best")
