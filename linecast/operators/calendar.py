@@ -2,8 +2,8 @@
 
 Models read calendar features only (no lags), so every series is joined to
 this dimension on its date.  The dimension holds one row per working day; it
-is bounded by its date span (about 260 rows a year), which is what makes
-broadcasting it safe.
+is bounded by its date span (about 260 rows a year), so Spark broadcasts it
+by its own size threshold.
 """
 
 from __future__ import annotations
@@ -18,17 +18,6 @@ from linecast.functions.columns import FEATURES, is_regular_day
 CALENDAR_COLUMNS = ["date", *FEATURES]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unchanged and Spark plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def calendar_features(calendar: DataFrame) -> DataFrame:
     """The ten features of every stored working day, in model order.  Year is
     taken from the date; other values pass through as stored."""

@@ -1,13 +1,9 @@
 """One distributed boosted model pooled over many series (MLlib).
 
-Per-series models scale by the number of series; when the series should
-instead share one model (the series key becomes a feature), the model
-itself must be distributed.  MLlib's gradient-boosted trees train on the
-whole DataFrame across executors.  The holdout of the stratified split is
-MLlib's validation set: training stops once a round improves the holdout
-error by less than ``validation_tol`` (relative), which is MLlib's form of
-early stopping.  MLlib has no L2 leaf shrinkage, so values differ from the
-per-series models.
+Per-series models scale by the number of series; when the series should share
+one model instead, the model itself must be distributed.  MLlib's trees train on
+the whole DataFrame across executors.  They are grown to ``max_iter`` rounds, the
+holdout error is read after each, and the model keeps the rounds up to the best.
 """
 
 from __future__ import annotations
@@ -20,27 +16,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pooled_forecast(split: DataFrame, horizon: DataFrame, features: list[str], label: str, kind: str,
-                    step: float, depth: int, max_iter: int, validation_tol: float = 0.01, seed: int = 22) -> DataFrame:
+def pooled_forecast(split: DataFrame, horizon: DataFrame, key: str, features: list[str], label: str, kind: str,
+                    step: float, depth: int, max_iter: int, seed: int = 22) -> DataFrame:
     """Fit one model on ``split`` (rows with ``is_train``) and score ``horizon``.
 
-    ``kind`` is ``regression`` (squared loss) or ``classification``
-    (logistic loss; the forecast is the probability of label 1).
+    ``kind`` is ``regression`` (squared loss) or ``classification`` (logistic
+    loss; the forecast is the probability of label 1).  Next to the series
+    ``key`` the model sees the series' mean training label, which tells series
+    apart however many there are.
     """
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
+    level = split.filter("is_train").groupBy(key).agg(F.avg(label).alias("_level"))
+    inputs = [key, "_level", *features]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
     # MLlib trees take no missing values; a missing feature becomes -1, below every value.
-    split, horizon = split.fillna(-1, subset=features), horizon.fillna(-1, subset=features)
-    train = assembler.transform(
-        split.select(*features, F.col(label).cast("double").alias("_label"),
-                     (~F.col("is_train")).alias("_holdout"))
-    )
-    common = dict(featuresCol="_features", labelCol="_label", maxIter=max_iter, stepSize=step, maxDepth=depth,
-                  validationIndicatorCol="_holdout", validationTol=validation_tol, seed=seed, maxBins=64,
-                  cacheNodeIds=True, checkpointInterval=10)
+    ready = lambda rows: assembler.transform(rows.join(level, key, "left").fillna(-1, subset=inputs))
+    rows = ready(split.withColumn("_label", F.col(label).cast("double"))).select("_features", "_label", "is_train").cache()
+    train, holdout = rows.filter("is_train"), rows.filter("not is_train")
+    common = dict(featuresCol="_features", labelCol="_label", stepSize=step, maxDepth=depth, seed=seed, maxBins=128)
     if kind == "classification":
-        model = GBTClassifier(**common).fit(train)
-        scored = model.transform(assembler.transform(horizon))
-        return scored.withColumn("forecast", vector_to_array("probability")[1]).drop(
-            "_features", "prediction", "probability", "rawPrediction")
-    model = GBTRegressor(**common, predictionCol="forecast").fit(train)
-    return model.transform(assembler.transform(horizon)).drop("_features")
+        fit = lambda rounds: GBTClassifier(maxIter=rounds, **common).fit(train)
+        errors = lambda model: model.evaluateEachIteration(holdout)
+    else:
+        fit = lambda rounds: GBTRegressor(maxIter=rounds, predictionCol="forecast", **common).fit(train)
+        errors = lambda model: model.evaluateEachIteration(holdout, "squared")
+    model = fit(max_iter)
+    curve = errors(model) if not holdout.isEmpty() else []
+    best = curve.index(min(curve)) + 1 if curve else max_iter
+    if best < max_iter:
+        model = fit(best)
+    rows.unpersist()
+    scored = model.transform(ready(horizon))
+    if kind == "classification":
+        scored = scored.withColumn("forecast", vector_to_array("probability")[1])
+    return scored.select(*horizon.columns, "forecast")

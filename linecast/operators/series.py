@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecast.functions.columns import FEATURES, FIRST_HOUR, LAST_HOUR, clamp_hour, is_regular_day, occurred
-from linecast.operators.calendar import CALENDAR_COLUMNS, bounded_broadcast
+from linecast.operators.calendar import CALENDAR_COLUMNS
 from linecast.operators.cleaning import dedupe_groups
 
 MODEL_TIERS = ["FLOW", "BIN", "PALL", "ALL"]
@@ -30,7 +30,7 @@ def with_calendar(series: DataFrame, calendar: DataFrame, regular_only: bool = T
     cal = calendar.select(*CALENDAR_COLUMNS)
     if regular_only:
         cal = cal.filter(is_regular_day())
-    return series.join(bounded_broadcast(cal), "date", "inner")
+    return series.join(cal, "date", "inner")
 
 
 def exclude(df: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,12 +106,12 @@ def hourly_training_set(loose: DataFrame, calendar: DataFrame, outliers: DataFra
     return with_calendar(cells, calendar).select("whse", "equipment", "date", "hour", *FEATURES, "lines")
 
 
-def zero_filled_hours(training: DataFrame, calendar: DataFrame, hours: DataFrame, outliers: DataFrame, before) -> DataFrame:
+def zero_filled_hours(loose: DataFrame, training: DataFrame, calendar: DataFrame, hours: DataFrame, outliers: DataFrame, before) -> DataFrame:
     """Every operating hour of every regular day within each series' span of
     training dates, with 0 lines where the series has no cell.  Listed
     outlier cells and cells whose lines were all NULL stay out."""
     span = training.groupBy("whse", "equipment").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    op_hours = bounded_broadcast(hours.filter(F.col("hour").between(FIRST_HOUR, LAST_HOUR)).select("hour"), 24)
+    op_hours = hours.filter(F.col("hour").between(FIRST_HOUR, LAST_HOUR)).select("hour")
     grid = (
         span.select("whse", "equipment", F.explode(F.sequence("first", "last")).alias("date"))
         .filter(F.col("date") < F.lit(_d(before)))
@@ -121,6 +121,8 @@ def zero_filled_hours(training: DataFrame, calendar: DataFrame, hours: DataFrame
     grid = with_calendar(grid, calendar)
     listed = outliers.select("whse", "equipment", F.col("out_date").alias("date"), F.col("out_hour").alias("hour"))
     grid = exclude(grid, listed, ["whse", "equipment", "date", "hour"])
+    unknown = hourly_series(loose.filter(F.col("avail_date") < F.lit(_d(before)))).filter(F.col("lines").isNull())
+    grid = exclude(grid, unknown.select("whse", "equipment", "date", "hour"), ["whse", "equipment", "date", "hour"])
     return grid.join(training.select("whse", "equipment", "date", "hour", "lines"), ["whse", "equipment", "date", "hour"], "left").select(
         "whse", "equipment", "date", "hour", *FEATURES, F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines")
     )
@@ -151,13 +153,13 @@ def horizon(series_keys: DataFrame, calendar: DataFrame, start, end, regular_onl
         cal = cal.join(excluded.select(F.col("exclude_date").alias("date")), "date", "left_anti")
     keys = series_keys.columns
     rows = series_keys.select(*keys, F.explode(F.sequence(F.lit(s), F.lit(e))).alias("date"))
-    return rows.join(bounded_broadcast(cal), "date", "inner").select(*keys, *CALENDAR_COLUMNS)
+    return rows.join(cal, "date", "inner").select(*keys, *CALENDAR_COLUMNS)
 
 
 def hourly_horizon(series_keys: DataFrame, calendar: DataFrame, hours: DataFrame, start, end) -> DataFrame:
     """Daily horizon times the operating hours listed in ``hours``."""
     days = horizon(series_keys, calendar, start, end)
-    op_hours = bounded_broadcast(hours.filter(F.col("hour").between(FIRST_HOUR, LAST_HOUR)).select("hour"), 24)
+    op_hours = hours.filter(F.col("hour").between(FIRST_HOUR, LAST_HOUR)).select("hour")
     keys = series_keys.columns
     return (
         days.select("*", F.explode(F.sequence(F.lit(FIRST_HOUR), F.lit(LAST_HOUR))).alias("hour"))
@@ -183,8 +185,9 @@ def tier_daily_series(groups: DataFrame) -> DataFrame:
 
 
 def tier_volume_by_pattern(groups: DataFrame, pattern: str = "P%") -> DataFrame:
-    """Daily lines per site over tiers matching a LIKE pattern, case ignored."""
-    g = dedupe_groups(groups).filter(F.col("tier").ilike(pattern))
+    """Daily lines per site over tiers matching a pattern, case ignored: ``%`` stands for
+    any characters, ``_`` for one, and everything else, backslashes too, for itself."""
+    g = dedupe_groups(groups.filter(F.col("tier").ilike(pattern.replace("\\", "\\\\"))))
     return g.groupBy("whse", F.col("lines_date").alias("date")).agg(
         F.sum("lines").alias("lines"), F.count_distinct("group_id").alias("groups")
     )

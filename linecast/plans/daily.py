@@ -120,7 +120,7 @@ def pooled_volume_forecast(spark: SparkSession, base: str, as_of=S.AS_OF, end=S.
     training = _training(spark, base, as_of)
     split = sampling.stratified_split(training, KEYS, "lines", ["date"], S.DAILY_SEED)
     hz = series.horizon(training.select("whse").distinct(), read_table(spark, base, "workday_calendar"), as_of, end)
-    out = pooled_forecast(split, hz, ["whse", *FEATURES], "lines", "regression",
+    out = pooled_forecast(split, hz, "whse", FEATURES, "lines", "regression",
                           step=0.1, depth=5, max_iter=max_iter)
     return out.select("whse", "date", "forecast")
 

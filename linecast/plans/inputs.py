@@ -13,6 +13,7 @@ from linecast.functions.columns import FEATURES
 from linecast.operators import calendar as cal_ops
 from linecast.operators import cleaning, sampling, series
 from linecast.plans import settings as S
+from linecast.sources import sinks
 from linecast.sources.tables import read_table, run_query
 
 
@@ -41,8 +42,8 @@ def audit_workday_calendar(spark: SparkSession, base: str, start=S.CALENDAR_STAR
 # ------------------------------------------------------------ cleaning
 
 def current_shipped_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Latest load per warehouse and shipping day."""
-    return cleaning.current_shipped_lines(_t(spark, base, "shipped_lines"))
+    """Latest load per warehouse and shipping day, published as a table."""
+    return sinks.publish(cleaning.current_shipped_lines(_t(spark, base, "shipped_lines")), "current_shipped_lines", base)
 
 
 def history_row_ordinals(spark: SparkSession, base: str) -> DataFrame:
@@ -54,13 +55,17 @@ def history_row_ordinals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_case_demand(spark: SparkSession, base: str) -> DataFrame:
-    """One row per demand line id."""
-    return cleaning.dedupe_case_demand(_t(spark, base, "case_demand"))
+    """One row per demand line id, published as a table."""
+    return sinks.publish(cleaning.dedupe_case_demand(_t(spark, base, "case_demand")), "case_demand_once", base)
 
 
 def validate_loose_volume(spark: SparkSession, base: str) -> DataFrame:
-    """Pick-volume rows tagged valid, or quarantined with a reason."""
-    return cleaning.validate_loose_volume(_t(spark, base, "loose_volume"))
+    """Pick-volume rows tagged valid, or quarantined with a reason.  The valid and the
+    quarantined rows are published as a table each."""
+    checked = sinks.publish(cleaning.validate_loose_volume(_t(spark, base, "loose_volume")), "loose_volume_checked", base)
+    sinks.publish(checked.filter("reason is null"), "loose_volume_valid", base)
+    sinks.publish(checked.filter("reason is not null"), "loose_volume_quarantine", base)
+    return checked
 
 
 # ------------------------------------------------------------ series
@@ -80,7 +85,7 @@ def hourly_volume_series_folded(spark: SparkSession, base: str) -> DataFrame:
 VOLUME_SLICE_SQL = """
 SELECT whse, equipment, avail_date AS date, avail_hour AS hour, sum(lines) AS lines, count(*) AS rows
 FROM loose_volume
-WHERE array_contains(:whses, whse) AND array_contains(:equipment, equipment)
+WHERE whse IN ({whses}) AND equipment IN ({equipment})
   AND avail_date BETWEEN :start AND :end
 GROUP BY whse, equipment, avail_date, avail_hour
 """
@@ -92,10 +97,11 @@ def select_volume_slice(spark: SparkSession, base: str, whses=(1, 100), equipmen
     types over an inclusive date range, as a parameterised query."""
     import datetime as dt
 
-    args = {"whses": F.array(*[F.lit(int(w)) for w in whses]),
-            "equipment": F.array(*[F.lit(str(e)) for e in equipment]),
-            "start": F.lit(dt.date.fromisoformat(str(start))), "end": F.lit(dt.date.fromisoformat(str(end)))}
-    return run_query(spark, base, VOLUME_SLICE_SQL, args)
+    # Listed one by one, the values reach the Parquet scan as a filter.
+    chosen = {f"w{i}": int(w) for i, w in enumerate(whses)}, {f"e{i}": str(e) for i, e in enumerate(equipment)}
+    sql = VOLUME_SLICE_SQL.format(**{k: ", ".join(f":{n}" for n in v) for k, v in zip(("whses", "equipment"), chosen)})
+    args = chosen[0] | chosen[1] | {"start": dt.date.fromisoformat(str(start)), "end": dt.date.fromisoformat(str(end))}
+    return run_query(spark, base, sql, args)
 
 
 def tier_daily_series(spark: SparkSession, base: str) -> DataFrame:
@@ -128,7 +134,7 @@ def hourly_training_set(spark: SparkSession, base: str, as_of=S.AS_OF) -> DataFr
 
 def hourly_training_set_zero_filled(spark: SparkSession, base: str, as_of=S.AS_OF) -> DataFrame:
     training = hourly_training_set(spark, base, as_of)
-    return series.zero_filled_hours(training, _t(spark, base, "workday_calendar"), _t(spark, base, "forecast_hours"),
+    return series.zero_filled_hours(_t(spark, base, "loose_volume"), training, _t(spark, base, "workday_calendar"), _t(spark, base, "forecast_hours"),
                                     _t(spark, base, "loose_outliers"), as_of)
 
 

@@ -193,6 +193,8 @@ LEFT JOIN training t ON t.whse = g.whse AND t.equipment = g.equipment AND t.date
 WHERE {_REGULAR} AND g.date < DATE '2018-10-01'
   AND NOT EXISTS (SELECT 1 FROM loose_outliers o WHERE o.whse = g.whse AND o.equipment = g.equipment
                   AND o.out_date = g.date AND o.out_hour = g.hour)
+  AND (t.lines IS NOT NULL OR NOT EXISTS (SELECT 1 FROM loose_volume v WHERE v.whse = g.whse AND v.equipment = g.equipment
+                                          AND v.avail_date = g.date AND v.avail_hour = g.hour))
 """
 
 TIER_TRAINING_SET = f"WITH {_TIER_TRAINING.strip()} SELECT * FROM tier_training"

@@ -92,7 +92,9 @@ def approx_item_demand_days(spark: SparkSession, base: str, rsd: float = 0.01) -
     """Exact demand lines and an approximate count of demand days per item,
     from a mergeable distinct-count sketch, to pick items worth modelling."""
     demand = read_table(spark, base, "case_demand").filter(F.col("item").isNotNull())
-    return demand.groupBy("item").agg(
-        F.count_distinct("demand_id").alias("exact_lines"),
+    # One row per demand line first: next to a distinct count, each line would carry a sketch of its own.
+    lines = demand.groupBy("item", "demand_id", "avail_date").agg(F.count(F.lit(1)).alias("loads"))
+    return lines.groupBy("item").agg(
+        F.count(F.lit(1)).alias("exact_lines"),
         F.approx_count_distinct("avail_date", rsd).alias("approx_days"),
     )

@@ -33,4 +33,5 @@ BACKTEST_PARAMS = BoostParams(objective="squared", eta=0.1, max_depth=7, max_rou
 TIER_PARAMS = BoostParams(objective="squared", eta=0.1, max_depth=8, max_rounds=1_000, patience=100)
 ITEM_PARAMS = BoostParams(objective="logistic", eta=0.001, max_depth=5, max_rounds=100_000, patience=100)
 TUNING_PARAMS = BoostParams(objective="squared", eta=0.1, max_depth=3, max_rounds=1_000, patience=None)
-POOLED_DAILY_ROUNDS = 1_000
+# Rounds of the pooled models, each a distributed pass per tree level.
+POOLED_DAILY_ROUNDS, POOLED_ITEM_ROUNDS, POOLED_STEP = 60, 30, 0.1

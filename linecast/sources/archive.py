@@ -1,63 +1,39 @@
-"""Reader for archived scored-holdout CSV runs.
-
-Archived runs are CSV files with a header whose first column is an unnamed
-row ordinal, followed by the calendar features in upper-case names, the
-actual line count and the forecast with its errors.  Neither the warehouse
-nor the run date nor the day itself is a column: the warehouse and run date
-sit in the file name (``..._<warehouse>_<yyyy-mm-dd>.csv``) and the day is
-rebuilt from the year, month and day-of-month features.  Columns are
-matched by position under a declared schema, as the files were written.
+"""Reader for archived scored-holdout CSV files, given as a table of their lines.
+
+Neither the warehouse nor the run date nor the day is a column of the files: the
+first two are in the file name (``holdout_<warehouse>_<yyyy-mm-dd>.csv``), and the
+day is rebuilt from the year, month and day-of-month features.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from linecast.functions.columns import FEATURES
-from linecast.operators.calendar import bounded_broadcast
-
-# Archive column names in file order, with the names used here.
-ARCHIVE_COLUMNS = [
-    ("ordinal", "ordinal", T.IntegerType()),
-    ("WORKDAY", "workday", T.IntegerType()),
-    ("MONTHWEEK", "month_week", T.IntegerType()),
-    ("WEEKDAY", "weekday", T.IntegerType()),
-    ("MONTHDAY", "month_day", T.IntegerType()),
-    ("MONTH", "month", T.IntegerType()),
-    ("YEAR", "year", T.IntegerType()),
-    ("BEFVAC", "before_holiday", T.IntegerType()),
-    ("AFTVAC", "after_holiday", T.IntegerType()),
-    ("BEFCHR", "before_christmas", T.IntegerType()),
-    ("AFTCHR", "after_christmas", T.IntegerType()),
-    ("WHSLINES", "actual", T.LongType()),
-    ("forecastlines", "forecast", T.DoubleType()),
-    ("delta", "delta", T.DoubleType()),
-    ("error_rate", "error_rate", T.DoubleType()),
-    ("error_rate_abs", "error_rate_abs", T.DoubleType()),
-]
-ARCHIVE_SCHEMA = T.StructType([T.StructField(ours, typ, True) for _, ours, typ in ARCHIVE_COLUMNS])
+
+#: Fields of a line in file order, with their types.
+FIELDS = {
+    "ordinal": "int", "workday": "int", "month_week": "int", "weekday": "int", "month_day": "int", "month": "int",
+    "year": "int", "before_holiday": "int", "after_holiday": "int", "before_christmas": "int", "after_christmas": "int",
+    "actual": "bigint", "forecast": "double", "delta": "double", "error_rate": "double", "error_rate_abs": "double",
+}
 FILE_NAME = r"_(\d+)_(\d{4}-\d{2}-\d{2})\.csv$"
 
 
-def read_archived_holdouts(spark: SparkSession, path: str, calendar: DataFrame | None = None) -> DataFrame:
-    """All archived runs under ``path`` with warehouse, run date and day
-    recovered.  With a ``calendar``, ``in_calendar`` says whether the rebuilt
-    day is a stored working day with the same weekday."""
-    raw = (
-        spark.read.schema(ARCHIVE_SCHEMA).option("header", True).option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv").csv(path)
-        .withColumn("_file", F.col("_metadata.file_name"))
-    )
-    out = raw.select(
-        F.regexp_extract("_file", FILE_NAME, 1).cast("int").alias("whse"),
-        F.to_date(F.regexp_extract("_file", FILE_NAME, 2)).alias("run_date"),
-        F.make_date("year", "month", "month_day").alias("date"),
-        "ordinal", *FEATURES, "actual", "forecast", "delta", "error_rate", "error_rate_abs",
-    )
-    if calendar is not None:
-        days = calendar.select("date", F.col("weekday").alias("_cal_weekday"))
-        out = out.join(bounded_broadcast(days), "date", "left").withColumn(
-            "in_calendar", F.coalesce(F.col("_cal_weekday") == F.col("weekday"), F.lit(False))).drop("_cal_weekday")
-    return out
+def archived_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of all files, typed, each once.  ``valid`` is false for lines that lack a
+    field or a numeric forecast; headers and empty lines are left out."""
+    once = lines.groupBy("file_name", "line_no").agg(F.first("line").alias("line"))
+    field = F.split("line", ",", -1)
+
+    def typed(i: int, kind: str) -> Column:
+        text = F.btrim(F.get("fields", F.lit(i)), F.lit('" '))
+        return text.try_cast(kind)
+
+    parsed = once.filter((F.col("line_no") > 1) & (F.btrim("line") != "")).withColumn("fields", field).select(
+        "file_name", "line_no", "line",
+        F.regexp_extract("file_name", FILE_NAME, 1).cast("int").alias("whse"),
+        F.regexp_extract("file_name", FILE_NAME, 2).cast("date").alias("run_date"),
+        (F.size("fields") == len(FIELDS)).alias("complete"), *[typed(i, k).alias(n) for i, (n, k) in enumerate(FIELDS.items())])
+    number = F.col("forecast").isNotNull() & ~F.isnan("forecast") & (F.abs("forecast") < float("inf"))
+    return parsed.withColumns({"date": F.concat_ws("-", "year", "month", "month_day").try_cast("date"),
+                               "valid": F.col("complete") & number}).drop("complete")

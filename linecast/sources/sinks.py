@@ -36,7 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     scratch folder of its own.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting itself is the same for every session; Spark's own checkpoint path is not.
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
         return d
     if not sc.master.startswith("local"):
@@ -99,16 +100,23 @@ def latest_per_key(updates: DataFrame, keys: list[str], order_by: list[str] | No
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
     """Insert new keys and overwrite every non-key column of existing ones.
 
-    An empty batch is a no-op; applying the same batch again gives the same
-    rows.  Returns the new current table.
+    With ``order_by`` a row only replaces one that does not come after it, so an
+    old batch applied again changes nothing.  Columns are matched by name and
+    type with the current table.  An empty batch is a no-op.  Returns the new
+    current table.
     """
     if not keys:
         raise ValueError("an upsert needs key columns")
     current = read_keyed(spark, path)
     if updates.isEmpty():
         return current if current is not None else updates
-    batch = latest_per_key(updates, keys, order_by)
-    merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    if current is not None:
+        updates = conform(updates, current.schema)
+    if current is not None and order_by:
+        merged = latest_per_key(current.unionByName(updates), keys, order_by)
+    else:
+        batch = latest_per_key(updates, keys, order_by)
+        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
     versions = _versions(spark, path)
     nxt = (versions[-1][0] + 1) if versions else 1
     target = os.path.join(path, f"v={nxt:06d}")
@@ -148,6 +156,12 @@ def write_table(df: DataFrame, path: str) -> str:
     return target
 
 
+def publish(df: DataFrame, job: str, base: str) -> DataFrame:
+    """Write a job's result as a new table of its output folder and read it back."""
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, output_dir(spark, dataset_tag(base), job)))
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
     """Line a frame up with a target schema by column name (order, types and
     nullability of the target).  A target column missing from the frame is

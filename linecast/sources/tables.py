@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("whse", _I), ("fc_date", _D), ("seed", _I), ("tier", _S), ("forecast", _F),
         ("published_at", _TS),
     ),
+    "holdout_archive": _schema(("file_name", _S), ("line_no", _I), ("line", _S)),
 }
 
 
