@@ -145,17 +145,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sizes = sets.select(F.col("doc").alias("leader"), F.size("shingles").alias("m"))
     first = short.filter("doc <> leader").select(F.col("doc").alias("a"), "n", "leader").distinct().join(sizes, "leader").filter(
         _close_in_size(F.col("n"), F.col("m"))).select("a", F.col("leader").alias("b"))
-    links = stored(_linked(first, sets))
+    groups = stored(components(_linked(first, sets)))
+    links = _stars(groups).unionByName(_linked(_more_leaders(short, groups), sets))
     groups = stored(components(links))
-    links = links.unionByName(stored(_linked(_more_leaders(short, groups), sets)))
-    groups = stored(components(links))
-    links = links.unionByName(stored(_linked(_still_apart(short, groups), sets)))
     equal = known.filter("n > 0").join(known.filter("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("b")), ["set_id", "n"])
-    groups = components(links.unionByName(equal.select(F.col("doc_id").alias("a"), "b")))
-    return sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+    links = _stars(groups).unionByName(_linked(_still_apart(short, groups), sets)).unionByName(equal.select(F.col("doc_id").alias("a"), "b"))
+    return sketches.join(components(links), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _stars(groups: DataFrame) -> DataFrame:
+    """Links that join the same documents as all links so far, one per document."""
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def _mixed_lists(short: DataFrame, groups: DataFrame) -> DataFrame:
     """``(shingle, doc, n, left, group, main)`` of the short lists whose documents are not all
     joined yet; ``main`` is the largest group on the list."""
