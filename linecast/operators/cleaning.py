@@ -20,15 +20,10 @@ def latest_by(df: DataFrame, keys: list[str], order_col: str, value_cols: list[s
     deterministic.  ``versions`` optionally counts the distinct ``order_col``
     values of a key.
     """
-    pick = F.max_by(F.struct(*value_cols, order_col), order_col).alias("_latest")
-    aggs = [pick]
+    aggs = [*[F.max_by(c, order_col).alias(c) for c in value_cols], F.max(order_col).alias(order_col)]
     if versions:
         aggs.append(F.count_distinct(order_col).cast("int").alias(versions))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [*keys, *[F.col(f"_latest.{c}").alias(c) for c in [*value_cols, order_col]]]
-    if versions:
-        cols.append(versions)
-    return out.select(*cols)
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def current_shipped_lines(shipped: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ def dedupe_case_demand(demand: DataFrame) -> DataFrame:
 
 def dedupe_groups(groups: DataFrame) -> DataFrame:
     """One row per pick group; groups loaded twice are copies."""
-    return groups.dropDuplicates(["group_id"])
+    return groups.select("group_id", "whse", "tier", "lines_date", "lines").distinct()
 
 
 def current_tier_forecasts(forecasts: DataFrame) -> DataFrame:
