@@ -29,9 +29,9 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def with_simhash(rows: DataFrame, hashes: str, start: Column, length: int) -> DataFrame:
-    """Add ``print``: for each of 64 bits, whether at least half of the ``length``
-    word hashes from ``start`` have it set.
+def with_simhash(rows: DataFrame, hashes: str, start: Column, length: int, name: str = "print") -> DataFrame:
+    """Add column ``name``: for each of 64 bits, whether at least half of the ``length``
+    word hashes from ``start`` have it set.  Null where the words end before that.
 
     The 64 counts are kept side by side, one column per binary digit, and added
     with bitwise operations only.
@@ -60,14 +60,33 @@ def with_simhash(rows: DataFrame, hashes: str, start: Column, length: int) -> Da
     most = high[0]
     for h in high[1:]:
         most = most.bitwiseOR(h)
-    return rows.withColumn("print", most).drop(*[f"d{i}" for i in range(made)])
+    return rows.withColumn(name, most).drop(*[f"d{i}" for i in range(made)])
 
 
-def with_blocks(rows: DataFrame) -> DataFrame:
-    """One row per fingerprint block: ``block`` holds its number and its 16 bits."""
-    bits = 64 // BLOCKS
-    part = lambda i: F.shiftrightunsigned("print", i * bits).bitwiseAND(F.lit(2**bits - 1)) + i * 2**bits
-    return rows.withColumn("block", F.explode(F.array(*[part(i) for i in range(BLOCKS)])))
+def blocks_of(prints: Column, length: int) -> Column:
+    """The fingerprint's blocks: each holds the window length's place, its own number and its 16 bits."""
+    bits, first = 64 // BLOCKS, BLOCKS * list(WINDOWS).index(length)
+    return F.array(*[F.shiftrightunsigned(prints, i * bits).bitwiseAND(F.lit(2**bits - 1)) + (first + i) * 2**bits for i in range(BLOCKS)])
+
+
+def document_windows(texts: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash, at, print, block)``: consecutive windows of every length in ``WINDOWS``, by block.
+
+    The words are hashed once.  Each stretch of the longest length also gives the
+    shorter windows within it.
+    """
+    whole, least = max(WINDOWS), min(WINDOWS)
+    # The sequence is null for texts under one window, so no filter makes Spark hash the words again.
+    last = F.ceil(F.floor(F.size("h") / least) * least / whole).cast("int") - 1
+    rows = texts.select("doc_id", "text_hash", "h", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("nth"))
+    found = []
+    for length in WINDOWS:
+        for k in range(0, whole, length):
+            name, at = f"print_{length}_{k}", F.col("nth") * whole + k
+            rows = with_simhash(rows, "h", at, length, name)
+            found.append(F.when(F.col(name).isNotNull(), F.struct(at.alias("at"), F.col(name).alias("print"), blocks_of(F.col(name), length).alias("blocks"))))
+    windows = rows.select("doc_id", "text_hash", F.explode(F.array(*found)).alias("w")).filter("w is not null")
+    return windows.select("doc_id", "text_hash", "w.at", "w.print", F.explode("w.blocks").alias("block"))
 
 
 def _weighted_similarity(a: Column, b: Column) -> Column:
@@ -92,32 +111,24 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("item_words")).withColumn("n", F.size("item_words"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(F.col("text")).alias("doc_words"))
     hashes = lambda c: F.transform(c, lambda w: F.xxhash64(w))
-    near = None
-    longer = None
+    index = None
+    longer = 2**31 - 1
     for length, least in WINDOWS.items():
-        served = items.filter((F.col("n") >= least) & (F.col("n") < (longer or 2**31 - 1)))
+        served = items.filter((F.col("n") >= least) & (F.col("n") < longer))
         longer = least
         # Hashed before exploding: what stands beside an explode is computed for each row it makes.
         hashed = served.select("item_id", "n", hashes(F.col("item_words")).alias("h"))
         at = hashed.select("item_id", "h", F.explode(F.sequence(F.lit(0), F.col("n") - length)).alias("offset"))
-        index = stored(with_blocks(with_simhash(at, "h", F.col("offset"), length).select("item_id", "offset", "print"))
-                       .withColumnRenamed("print", "item_print"))
-        if index.isEmpty():
-            continue
-        long_enough = texts.select("doc_id", "text_hash", hashes(F.col("doc_words")).alias("h")).filter(F.size("h") >= length)
-        cut = long_enough.select("doc_id", "text_hash", "h", F.explode(
-            F.sequence(F.lit(0), F.floor(F.size("h") / length).cast("int") - 1)).alias("nth"))
-        windows = with_simhash(cut, "h", F.col("nth") * length, length).select("doc_id", "text_hash", (F.col("nth") * length).alias("at"), "print")
-        # At most 4 * 65,536 block values exist, whatever the benchmark's size.
-        possible = F.broadcast(index.select("block").distinct())
-        hits = with_blocks(windows).join(possible, "block", "left_semi").join(index, "block").filter(
-            F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        found = hits.select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("offset")).alias("start_word")).distinct()
-        near = found if near is None else near.unionByName(found)
-    if near is None:
-        return texts.limit(0).select("doc_id", "text_hash", F.lit(None).cast(benchmark.schema["item_id"].dataType).alias("item_id"),
-                                     F.lit(0).alias("start_word"), F.lit(0.0).alias("similarity"))
-    near = stored(near)
+        part = with_simhash(at, "h", F.col("offset"), length, "item_print").select(
+            "item_id", "offset", "item_print", F.explode(blocks_of(F.col("item_print"), length)).alias("block"))
+        index = part if index is None else index.unionByName(part)
+    index = stored(index)
+    # At most 65,536 values per block and window length exist, whatever the benchmark's size.
+    possible = F.broadcast(index.select("block").distinct())
+    windows = document_windows(texts.select("doc_id", "text_hash", hashes(F.col("doc_words")).alias("h")))
+    hits = windows.join(possible, "block", "left_semi").join(index, "block").filter(
+        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    near = stored(hits.select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("offset")).alias("start_word")).distinct())
     # Only texts that may have a hit are shuffled; at most SLOTS rows are broadcast to tell which.
     slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLOTS))
     wanted = F.broadcast(near.select(slot.alias("slot")).distinct())
