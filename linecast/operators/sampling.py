@@ -33,18 +33,20 @@ def label_bins(df: DataFrame, keys: list[str], label: str) -> DataFrame:
     return df.withColumn("bin", F.greatest(F.lit(1), below).cast("int")).drop("_breaks")
 
 
-def stratified_split(df: DataFrame, keys: list[str], label: str, row_keys: list[str], seed, share: float = TRAIN_SHARE) -> DataFrame:
+def stratified_split(df: DataFrame, keys: list[str], label: str, row_keys: list[str], seed, share: float = TRAIN_SHARE,
+                     run_keys: tuple[str, ...] = ("seed",)) -> DataFrame:
     """Add ``bin``, ``is_train`` and ``_rank`` (position within the bin).
 
     ``seed`` is a number or a column (one split per seed when rows carry a
     seed column, which is then part of ``keys``).  ``row_keys`` identify a
-    row within its series (date, and hour for hourly series).
+    row within its series (date, and hour for hourly series).  ``run_keys``
+    tell runs over the same series apart; they leave a row's draw as it is.
     """
     seed_col = seed if isinstance(seed, Column) else F.lit(seed)
     df = label_bins(df, keys, label)
     in_bin = Window.partitionBy(*keys, "bin")
     ranked = Window.partitionBy(*keys, "bin").orderBy("_h", *row_keys)
-    df = df.withColumn("_h", row_hash(seed_col, [*[k for k in keys if k != "seed"], *row_keys]))
+    df = df.withColumn("_h", row_hash(seed_col, [*[k for k in keys if k not in run_keys], *row_keys]))
     df = df.withColumn("_rank", F.row_number().over(ranked)).withColumn("_bin_n", F.count(F.lit(1)).over(in_bin))
     return df.withColumn("is_train", F.col("_rank") <= F.ceil(F.col("_bin_n") * share)).drop("_h", "_bin_n")
 

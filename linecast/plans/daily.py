@@ -19,6 +19,7 @@ from linecast.operators import cleaning, modeling, sampling, series
 from linecast.operators.evaluation import accuracy, with_errors
 from linecast.operators.treeboost import BoostParams
 from linecast.plans import settings as S
+from linecast.plans.inputs import backtest_training_set, history_row_ordinals
 from linecast.sources import sinks
 from linecast.sources.tables import read_table
 
@@ -64,11 +65,12 @@ def forecast_daily_shipped(spark: SparkSession, base: str, as_of=S.AS_OF, end=S.
     the returned forecast all read the same trained result.  Forecasts are
     upserted into ``out_dir/daily_forecast`` keyed by (whse, date); the
     scored holdout goes to ``out_dir/daily_holdout`` as CSV per warehouse
-    and run date.
+    and run date, each day with its ordinal in the warehouse's history.
     """
     out_dir = out_dir or sinks.output_dir(spark, sinks.dataset_tag(base), "daily")
     scored = spark.read.parquet(sinks.write_table(scored_rows(spark, base, as_of, end), f"{out_dir}/scored"))
-    holdout = _holdout(scored).withColumn("run_date", F.lit(dt.date.fromisoformat(str(as_of))))
+    ordinals = history_row_ordinals(spark, base).select("whse", "date", "ordinal")
+    holdout = _holdout(scored).join(ordinals, KEYS + ["date"]).withColumn("run_date", F.lit(dt.date.fromisoformat(str(as_of))))
     sinks.write_csv(holdout, f"{out_dir}/daily_holdout", ["whse", "run_date"], ["date"])
     forecast = _horizon(scored)
     sinks.upsert(spark, f"{out_dir}/daily_forecast", forecast, ["whse", "date"])
@@ -130,8 +132,6 @@ def backtest_daily_volume(spark: SparkSession, base: str, seed=S.BACKTEST_SEED,
     """Backtest daily totals per warehouse and equipment type: every holdout
     day of a stratified split, scored by a boosted model.  The scored
     holdout is exported as CSV per warehouse, equipment and run date."""
-    from linecast.plans.inputs import backtest_training_set
-
     keys = ["whse", "equipment"]
     training = backtest_training_set(spark, base)
     split = sampling.stratified_split(training, keys, "lines", ["date"], seed)
@@ -145,3 +145,42 @@ def backtest_daily_volume(spark: SparkSession, base: str, seed=S.BACKTEST_SEED,
     sinks.write_csv(holdout.withColumn("run_date", F.lit(dt.date.fromisoformat(str(run_date)))),
                     f"{out_dir}/backtest_holdout", ["whse", "equipment", "run_date"], ["date"])
     return holdout
+
+
+def _history_by_run(shipped: DataFrame, first_run, last_run) -> DataFrame:
+    """The values each monthly run knew: per ``run_date``, warehouse and earlier shipping
+    day the lines of the latest load before that run.
+
+    A load counts from the day after it to the next load of the same day, so each
+    load is copied only to the runs that saw it."""
+    loads = shipped.select("whse", "ship_date", "loaded_at", "lines").distinct()
+    following = F.lead("loaded_at").over(Window.partitionBy("whse", "ship_date").orderBy("loaded_at"))
+    first, last = (F.lit(dt.date.fromisoformat(str(d))) for d in (first_run, last_run))
+    runs = F.filter(F.sequence(first, last, F.expr("interval 1 month")), lambda run: (run > F.col("ship_date")) & (
+        run.cast("timestamp") > F.col("loaded_at")) & (F.col("next_load").isNull() | (run.cast("timestamp") <= F.col("next_load"))))
+    return loads.withColumn("next_load", following).select(F.explode(runs).alias("run_date"), "whse", F.col("ship_date").alias("date"), "lines")
+
+
+def forecast_daily_shipped_multi_run(spark: SparkSession, base: str, first_run=S.FIRST_RUN, last_run=S.LAST_RUN,
+                                     params: BoostParams = S.DAILY_PARAMS) -> DataFrame:
+    """Backtest the daily forecast with one run a month, all in one job: each run
+    learns from what was loaded before it and forecasts its week ahead.
+
+    The accuracy of every warehouse and run is published as a table beside the
+    scored forecasts, to show drift."""
+    keys = ["run_date", "whse"]
+    shipped, calendar = read_table(spark, base, "shipped_lines"), read_table(spark, base, "workday_calendar")
+    known = _history_by_run(shipped, first_run, last_run).filter("lines is not null")
+    listed = read_table(spark, base, "outlier_dates").select("whse", F.col("outlier_date").alias("date"))
+    training = sinks.publish(series.with_calendar(series.exclude(known, listed, ["whse", "date"]), calendar), "daily/run_history", base)
+    history = training.groupBy(*keys).agg(F.count(F.lit(1)).alias("history_days"))
+    split = sampling.stratified_split(training, keys, "lines", ["date"], S.DAILY_SEED, run_keys=("run_date",))
+    week = history.select(*keys, F.explode(F.sequence("run_date", F.date_add("run_date", 7))).alias("date"))
+    rows = modeling.model_rows(split, series.with_calendar(week, calendar, regular_only=False), keys, ["date"], FEATURES, "lines")
+    forecast = modeling.fit_and_score(rows, keys, ["date"], FEATURES, "label", params).filter(F.col("role") == modeling.SCORE_ROLE)
+    actual = cleaning.current_shipped_lines(shipped).select("whse", F.col("ship_date").alias("date"), F.col("lines").alias("actual"))
+    scored = forecast.select(*keys, "date", "forecast").join(history, keys).join(actual, ["whse", "date"], "left")
+    scored = sinks.publish(with_errors(scored).select(
+        *keys, "date", "history_days", "forecast", "actual", "delta", "error_rate", "error_rate_abs"), "daily/run_forecasts", base)
+    sinks.publish(accuracy(scored, keys), "daily/run_accuracy", base)
+    return scored

@@ -12,6 +12,10 @@ AS_OF = "2018-10-01"
 HORIZON_END = "2018-10-08"
 # Outlier detection looks at history up to and including this day.
 HISTORY_END = "2018-09-30"
+# First and last monthly run of the daily forecast's backtest.
+FIRST_RUN, LAST_RUN = "2015-02-01", "2018-09-01"
+# The gain from refreshed outlier lists is measured on cells from this day on.
+OUTLIER_TEST_START = "2018-09-01"
 # Tier and item models train on this period and forecast the next month.
 TRAIN_START, TRAIN_END = "2017-01-01", "2018-06-30"
 MONTH_START, MONTH_END = "2018-07-01", "2018-07-31"
