@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linecast.functions.columns import FEATURES
 from linecast.operators.calendar import build_workday_calendar
-from linecast.plans import daily, inputs
+from linecast.plans import daily, hourly, inputs
 from linecast.sources.tables import SCHEMAS
 from test_treeboost import brute_force
 
@@ -82,3 +82,35 @@ def test_holdout_sizes_follow_the_bins(spark, data_dir):
     split = inputs.stratified_holdout_split(spark, base).toPandas()
     for _, g in split.groupby(["whse", "bin"]):
         assert (~g.is_train).sum() == len(g) - math.ceil(0.75 * len(g))
+
+
+def test_holdout_files_carry_the_history_ordinal(spark, planted_tables, tmp_path):
+    daily.forecast_daily_shipped(spark, planted_tables, as_of="2018-01-02", end="2018-01-09", out_dir=str(tmp_path))
+    run = next((tmp_path / "daily_holdout").iterdir())
+    rows = spark.read.option("header", True).option("inferSchema", True).csv(str(run)).select("whse", "date", "ordinal")
+    known = inputs.history_row_ordinals(spark, planted_tables).select("whse", "date", "ordinal")
+    assert rows.count() > 0 and rows.join(known, ["whse", "date", "ordinal"], "left_anti").count() == 0
+
+
+def test_a_run_knows_only_earlier_loads(spark):
+    at = dt.datetime
+    loads = [(1, dt.date(2018, 1, 5), 10, at(2018, 1, 6)), (1, dt.date(2018, 1, 5), 12, at(2018, 2, 10)),
+             (1, dt.date(2018, 1, 5), 12, at(2018, 2, 10)), (1, dt.date(2018, 2, 1), 20, at(2018, 2, 2)), (1, dt.date(2018, 2, 7), None, at(2018, 3, 1))]
+    known = daily._history_by_run(spark.createDataFrame(loads, SCHEMAS["shipped_lines"]), "2018-01-01", "2018-04-01").collect()
+    assert sorted((r.run_date.month, r.date.isoformat(), r.lines or 0) for r in known) == [
+        (2, "2018-01-05", 10), (3, "2018-01-05", 12), (3, "2018-02-01", 20), (4, "2018-01-05", 12), (4, "2018-02-01", 20), (4, "2018-02-07", 0)]
+
+
+def test_monthly_runs_forecast_as_a_single_run_does(spark, planted_tables, tmp_path):
+    runs = daily.forecast_daily_shipped_multi_run(spark, planted_tables, "2017-11-01", "2017-12-01").toPandas()
+    one = daily.forecast_daily_shipped(spark, planted_tables, as_of="2017-12-01", end="2017-12-08", out_dir=str(tmp_path)).toPandas()
+    both = runs[runs.run_date == dt.date(2017, 12, 1)].merge(one, on=["whse", "date"])
+    assert len(both) == len(one) > 0 and np.allclose(both["forecast_x"], both["forecast_y"])
+    assert runs.error_rate_abs.median() < 0.06
+
+
+def test_refreshed_outliers_leave_training(spark, data_dir):
+    gain = hourly.outlier_refresh_gain(spark, os.path.join(data_dir, "sf0.001")).toPandas()
+    assert (gain.removed_cells <= gain.train_cells).all() and (gain.removed_cells > 0).any()
+    scored = gain[gain.test_cells > 0].dropna()
+    assert len(scored) and np.allclose(scored.gain, scored.mae_listed - scored.mae_refreshed)
