@@ -26,6 +26,8 @@ from linecast.llm.common import add_columns, read_table
 LONGEST_PIECE, STRETCH = 6, 32
 #: Labelled documents per language that the model learns from, at most.
 SAMPLE = 1000
+#: Slices of a language that are ranked apart when the sample is picked.
+SLICES = 64
 ROUNDS = 4
 #: Pseudo-count of every piece, and probability of a character that is no piece.
 SMOOTHING, UNKNOWN = 0.02, 1e-7
@@ -157,10 +159,11 @@ def fit(docs: DataFrame, pieces: list[str]) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``, at most ``SAMPLE`` documents per
     language (those whose text hashes lowest, copies once).  What reaches the
     Spark driver is one probability per piece and language."""
-    first = Window.partitionBy("lang").orderBy("place")
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = known.select("lang", F.xxhash64("text").alias("place")).distinct().withColumn(
-        "rank", F.row_number().over(first)).filter(F.col("rank") <= SAMPLE).drop("rank")
+    chosen = known.select("lang", F.xxhash64("text").alias("place")).distinct().withColumn("slice", F.pmod("place", F.lit(SLICES)))
+    for group in (["lang", "slice"], ["lang"]):  # the lowest of each slice first, so no task ranks a whole language
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("place"))
+        chosen = chosen.withColumn("rank", rank).filter(F.col("rank") <= SAMPLE).drop("rank")
     sample = known.withColumn("place", F.xxhash64("text")).join(chosen, ["lang", "place"], "left_semi").dropDuplicates(["lang", "place"])
 
     def estimate(group: pd.DataFrame) -> pd.DataFrame:
