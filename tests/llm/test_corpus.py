@@ -77,6 +77,13 @@ def test_passages_align_changed_words(spark, odd):
     assert {r.doc_id for r in passages.repeated_passages(odd).collect()} == {8, 9}
 
 
+def test_passages_with_every_fourth_word_changed_are_found(spark):
+    texts = [prose(1000 + i, 61) for i in range(200)]
+    docs = frame(spark, texts + [changed(t, 4, 100 * i) for i, t in enumerate(texts)])
+    found = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(docs).collect()}
+    assert len(found & {(i + 200, i) for i in range(200)}) >= 190
+
+
 def test_a_new_shard_only_takes_rows(spark, odd):
     keys = spark.range(2000)
     for shards in (1, 8, 100):
