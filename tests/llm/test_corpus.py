@@ -77,6 +77,14 @@ def test_passages_align_changed_words(spark, odd):
     assert {r.doc_id for r in passages.repeated_passages(odd).collect()} == {8, 9}
 
 
+def test_unshared_text_between_two_passages_stays(spark):
+    head, foot = prose(20, 60), prose(21, 60)
+    docs = frame(spark, [f"{head} {prose(22 + i, 60)} {foot}" for i in range(2)])
+    found = passages.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.identity) for r in found) == [(1, 0, 60, 1.0), (1, 120, 180, 1.0)]
+    assert passages.without_repeats(docs).filter("doc_id = 1").first().text == prose(23, 60)
+
+
 def test_passages_with_every_fourth_word_changed_are_found(spark):
     texts = [prose(1000 + i, 61) for i in range(200)]
     docs = frame(spark, texts + [changed(t, 4, 100 * i) for i, t in enumerate(texts)])
