@@ -85,6 +85,12 @@ def test_unshared_text_between_two_passages_stays(spark):
     assert passages.without_repeats(docs).filter("doc_id = 1").first().text == prose(23, 60)
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    copies = " ".join(f"{prose(30, 55)} {prose(31 + i, 5)}" for i in range(6))
+    found = passages.repeated_passages(frame(spark, [f"{prose(40, 30)} {prose(30, 55)}", copies])).collect()
+    assert sorted((r.start_word, r.end_word) for r in found) == [(60 * i, 60 * i + 55) for i in range(6)]
+
+
 def test_passages_with_every_fourth_word_changed_are_found(spark):
     texts = [prose(1000 + i, 61) for i in range(200)]
     docs = frame(spark, texts + [changed(t, 4, 100 * i) for i, t in enumerate(texts)])
