@@ -98,6 +98,14 @@ def test_passages_with_every_fourth_word_changed_are_found(spark):
     assert len(found & {(i + 200, i) for i in range(200)}) >= 190
 
 
+def test_passages_made_of_phrases_known_from_elsewhere_are_found(spark):
+    # Documents 0 to 99 hold a phrase each; 100 to 149 hold two of them in a row, and so do 150 to 199.
+    phrases = [prose(2000 + i, 30) for i in range(100)]
+    pairs = [f"{phrases[2 * i]} {phrases[2 * i + 1]}" for i in range(50)]
+    found = passages.repeated_passages(frame(spark, phrases + pairs + pairs)).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in found) == [(150 + i, 100 + i, 0, 60) for i in range(50)]
+
+
 def test_a_new_shard_only_takes_rows(spark, odd):
     keys = spark.range(2000)
     for shards in (1, 8, 100):
