@@ -1,14 +1,16 @@
 """Personal data: patterns first, then terms that give a protected value away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and check
-rules.  These values are the protected entities.  Words near them are measured
-over the whole corpus: a term whose pointwise mutual information with an entity
+rules.  These values are the protected entities.  The other words of their
+documents are measured over the whole corpus: a term whose pointwise mutual information with an entity
 comes close to the entity's own information content reveals it even after the
-entity is masked, and is masked too.
+entity is masked, and is masked too, wherever it stands in a document with the entity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Characters before and after an entity whose words may reveal it.
-NEARBY = 80
 TERM = r"\p{L}[\p{L}'-]*+"
-#: Different texts in which a term must stand near an entity, and the share of the entity's information it must carry.
+#: Different texts in which a term must stand with an entity, and the share of the entity's information it must carry.
 SUPPORT, DISCLOSURE = 3, 0.95
-#: Hash slots that stand for the candidate terms when the corpus is counted.
+#: Hash slots that stand for the entities and terms, or the documents, that a later step looks at.
 SLOTS = 65_536
 
 
@@ -56,8 +56,8 @@ def _valid(kind: str, match: Column) -> Column:
     return digits.between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their places: the text between them tells how far each lies."""
+def _located(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches of a pattern, or the wanted ones, with their places: the text between them tells how far each lies."""
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def walk(parts: Column) -> Column:
@@ -65,7 +65,8 @@ def _located(text: Column, pattern: str) -> Column:
             start = state["at"] + F.char_length(pair["gap"])
             end = start + F.char_length(pair["hit"])
             found = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+            more = F.concat(state["found"], F.array(found))
+            return F.struct(end.alias("at"), (F.when(wanted(pair["hit"]), more).otherwise(state["found"]) if wanted else more).alias("found"))
 
         pairs = F.filter(F.arrays_zip(parts["gap"], parts["hit"]), lambda p: p["hit"].isNotNull())
         return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda s: s["found"])
@@ -95,37 +96,36 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _terms_nearby(text: Column, spans: Column) -> Column:
-    """Words around each entity, with their places in the text."""
+def _slot(*names: str) -> Column:
+    return F.pmod(F.xxhash64(*names), F.lit(SLOTS))
+
+
+def _among(rows: DataFrame, wanted: DataFrame, *names: str) -> DataFrame:
+    """The rows whose ``names`` may be in ``wanted``; at most SLOTS rows are broadcast to tell."""
+    slots = F.broadcast(wanted.select(_slot(*names).alias("slot")).distinct())
+    return rows.withColumn("slot", _slot(*names)).join(slots, "slot", "left_semi").drop("slot")
 
-    def around(s: Column) -> Column:
-        before = F.greatest(F.lit(0), s["start"] - NEARBY)
-        sides = F.array(F.struct(before.alias("from"), F.substring(text, before + 1, s["start"] - before).alias("piece")),
-                        F.struct(s["end"].alias("from"), F.substring(text, s["end"] + 1, F.lit(NEARBY)).alias("piece")))
-        return F.flatten(F.transform(sides, lambda side: F.transform(_located(side["piece"], TERM), lambda w: F.struct(
-            F.lower(s["value"]).alias("entity"), F.lower(w["value"]).alias("term"),
-            (side["from"] + w["start"]).alias("start"), (side["from"] + w["end"]).alias("end")))))
 
-    return F.flatten(F.transform(spans, around))
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
+def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs ``(entity, term)`` in which the term reveals the entity.
 
-    ``near`` holds one row per entity and nearby term: ``doc_id``, ``text_hash``,
-    ``entity``, ``term``.  Probabilities are shares of documents.  With
+    ``found`` holds one row per document and entity: ``text_hash``, ``entity`` and
+    ``terms``, the document's other words.  Probabilities are shares of documents.  With
     ``PMI(e, t) = log(N n(e, t) / (n(e) n(t)))`` and information content
     ``IC(e) = log(N / n(e))``, a term reveals an entity when ``PMI >= DISCLOSURE * IC``.
     """
-    once = near.select("doc_id", "text_hash", "entity", "term").distinct()
-    by_text = once.groupBy("entity", "term", "text_hash").agg(F.count("*").alias("docs"))  # copies meet here first
-    pairs = stored(by_text.groupBy("entity", "term").agg(F.sum("docs").alias("together"), F.count("*").alias("texts"))
-                   .filter(F.col("texts") >= SUPPORT))
-    entities = near.select("doc_id", "text_hash", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
-    wanted = F.broadcast(pairs.select(slot("term").alias("slot")).distinct())  # at most SLOTS rows
-    terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    counted = terms.withColumn("slot", slot("term")).join(wanted, "slot", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    # An entity in fewer texts than SUPPORT has no term in enough of them.
+    entities = stored(found.groupBy("entity", "text_hash").agg(F.count("*").alias("docs")).groupBy("entity").agg(
+        F.sum("docs").alias("with_entity"), F.count("*").alias("texts")).filter(F.col("texts") >= SUPPORT).drop("texts"))
+    # Copies of a text meet before their terms are listed.
+    by_text = _among(found, entities, "entity").groupBy("entity", "text_hash").agg(F.count("*").alias("docs"), F.first("terms").alias("terms"))
+    pairs = stored(by_text.select("entity", "docs", F.explode("terms").alias("term")).groupBy("entity", "term").agg(
+        F.sum("docs").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= SUPPORT))
+    counted = _among(docs.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, "term").groupBy("term").agg(F.count("*").alias("with_term"))
     total = docs.agg(F.count("*").alias("all"))
     rated = pairs.join(counted, "term").join(entities, "entity").join(F.broadcast(total))
     information = F.log(F.col("all") / F.col("with_entity"))
@@ -134,30 +134,40 @@ def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``base`` (pattern spans) and ``spans`` (those and revealing
-    terms, as kind ``term``) of every row.
+    """``doc_id``, ``text_hash``, ``base`` (pattern spans) and ``spans`` (those and every place
+    of the revealing terms, as kind ``term``) of every row.
 
     A null text counts as empty and has no spans.  Repeated rows get equal
     results.  An empty table gives an empty result.  Other columns are not
     looked at.
     """
-    spans = find_patterns(F.col("text"))
-    found = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", spans.alias("base")).select(
-        "doc_id", "text_hash", "base", F.when(F.size("base") > 0, _terms_nearby(F.col("text"), F.col("base"))).alias("near")))
-    near = found.select("doc_id", "text_hash", F.explode("near").alias("n")).select("doc_id", "text_hash", "n.*")
-    telling = stored(revealing_terms(near, docs))
-    extra = near.join(telling, ["entity", "term"]).groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(
-        F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), "end", F.col("term").alias("value"))).alias("extra"))
-    joined = found.join(extra, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    return joined.select("doc_id", "text_hash", "base", F.when(F.col("extra").isNull(), F.col("base")).otherwise(
-        F.sort_array(F.concat("base", "extra"))).alias("spans"))
-
-
-def masked(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    other_words = _terms(masked(F.col("text"), F.col("base"), lambda kind: F.lit(" ")))
+    found = stored(texts.withColumn("base", find_patterns(F.col("text"))).select(
+        "doc_id", "text_hash", "base", F.when(F.size("base") > 0, other_words).alias("terms")))
+    entities = found.select("doc_id", "text_hash", "terms", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity"))
+    telling = stored(revealing_terms(entities, docs))
+    hidden = stored(entities.join(telling, "entity").filter(F.array_contains("terms", F.col("term")))
+                    .groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("hidden")))
+    names = hidden.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "hidden")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    places = _located(F.col("text"), TERM, lambda w: F.array_contains("hidden", F.lower(w)))
+    extra = _among(texts, hidden, "doc_id", "text_hash").distinct().join(names, same).select("id", "hash", F.transform(places, lambda w: F.struct(
+        w["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), w["end"].alias("end"), F.lower(w["value"]).alias("value"))).cast(SPANS).alias("extra"))
+    outside = F.filter("extra", lambda w: ~F.exists("base", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return found.join(extra, same, "left").select("doc_id", "text_hash", "base", F.when(F.col("extra").isNull(), F.col("base")).otherwise(
+        F.sort_array(F.concat("base", outside))).alias("spans"))
+
+
+def _in_brackets(kind: Column) -> Column:
+    return F.concat(F.lit("["), F.upper(kind), F.lit("]"))
+
+
+def masked(text: Column, spans: Column, sign: Callable[[Column], Column] = _in_brackets) -> Column:
+    """The text with every span replaced by its kind in brackets, or another sign for it; overlapping spans become one."""
 
     def step(state: Column, s: Column) -> Column:
-        more = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        more = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), sign(s["kind"]))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], more).otherwise(state["out"]).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))

@@ -173,6 +173,13 @@ def test_terms_that_give_a_person_away(spark):
     assert not any("zorblax" in r.text or "@" in r.text for r in found) and all("wrote from" in r.text for r in found)
 
 
+def test_revealing_terms_are_masked_in_the_whole_text(spark):
+    # Made-up address and nickname: the nickname stands far from the address, and twice.
+    texts = [f"Zorblax {prose(i, 60)} z@mail.example.com {prose(i + 50, 60)} zorblax." for i in range(5)]
+    found = privacy.sanitise(frame(spark, texts + [prose(i, 40) for i in range(100, 130)])).orderBy("doc_id").limit(5).collect()
+    assert [r.text for r in found] == [f"[TERM] {prose(i, 60)} [EMAIL] {prose(i + 50, 60)} [TERM]." for i in range(5)]
+
+
 def test_audit_finds_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", "<p>%d</p>" % i if i % 7 else None) for i in range(300)], "page_id long, url string, html string")
     good = warc.warc_records(pages, 150)
