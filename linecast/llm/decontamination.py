@@ -18,8 +18,9 @@ from linecast.llm.common import let, read_table, stored
 
 RADIUS, BLOCKS = 3, 4
 SHINGLE, SIMILARITY = 5, 0.75
-#: Window length in words, and the shortest item it serves.  Shorter items are ordinary phrases and never match.
-WINDOWS = {8: 15, 4: 7}
+#: Window length in words, and the shortest item it serves: wherever that lies, a whole window remains when its first
+#: or last word is changed.  Items under seven words are ordinary phrases and never match.
+WINDOWS = {8: 16, 4: 7}
 #: Hash slots that stand for the documents with hits.
 SLOTS = 262_144
 

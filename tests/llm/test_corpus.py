@@ -69,6 +69,13 @@ def test_benchmark_items_are_found(odd, items):
     assert decontamination.find_items(odd, items.limit(0)).count() == 0
 
 
+def test_short_items_with_a_changed_end_are_found_at_every_place(spark):
+    item = prose(77, 15).split()
+    texts = [" ".join([prose(80, 16 + i), *words, prose(81, 20)]) for i in range(8) for words in (["new", *item[1:]], [*item[:-1], "new"])]
+    items = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_items(frame(spark, texts), items).collect()} == set(range(16))
+
+
 def test_passages_align_changed_words(spark, odd):
     other = prose(9, 40) + " " + changed(" ".join(BASE.split()[20:120]), 30) + " " + prose(10, 40)
     found = passages.repeated_passages(frame(spark, [BASE, other, prose(11, 300)])).collect()
