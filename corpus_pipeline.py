@@ -30,7 +30,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from each source what the mix wants: documents may go, repeat, or end early."""
+    """Take from each source what the mix wants: documents may go or repeat, always whole."""
     return mixing.mix(docs)
 
 

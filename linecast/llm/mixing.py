@@ -6,7 +6,8 @@ quotients ``target / (2 * blocks so far + 1)``; the blocks of a source are
 shared out over its shards by the same rule.  Within a shard, documents lie in
 a seeded order as one stream of words (repeated when a source is taken more
 than once), and the shard gives as many blocks as its quota says from the
-start of that stream.
+start of that stream.  The document in which the quota ends is taken or left
+whole, whichever comes nearer to the quota.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecast.llm.common import SPACE, SPACE_CHARS, add_columns, read_table, stored, words
+from linecast.llm.common import add_columns, read_table, stored, words
 
 
 def apportion(parties: DataFrame, group: list[str], votes: str, seats: str) -> DataFrame:
@@ -65,9 +66,10 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
              block_words: int = 100, shard_words: int = 200_000, seed: int = 1) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``taken`` (all in words) to every row.
 
-    ``taken`` counts the words of the row in the mix, repeats included; it never
-    exceeds ``max_repeats`` times ``size``.  A source's taken words differ from
-    its target by about one block per shard at most.
+    ``taken`` counts the words of the row in the mix, repeats included: 0 to
+    ``max_repeats`` times ``size``, as documents are only taken whole.  A source's
+    taken words differ from its target by about one block and half a document per
+    shard at most.
 
     A null text has no words and is never taken; a null source is a source of
     its own.  Repeated rows are taken one by one.  The same rows and seed give the
@@ -99,7 +101,8 @@ def _plan(rows: DataFrame, columns: list[str], weights: tuple[float, ...], share
     none = F.lit(0).cast("long")
     taken: Column = none
     for n in range(max_repeats):
-        taken = taken + F.greatest(none, F.least("size", F.col("given") - F.col("part_size") * n - F.col("start")))
+        left = F.col("given") - F.col("part_size") * n - F.col("start")
+        taken = taken + F.when(2 * left >= F.col("size"), F.col("size")).otherwise(none)
     return laid.select(*add_columns("row", columns, {
         "size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"), "taken": taken}))
 
@@ -107,24 +110,12 @@ def _plan(rows: DataFrame, columns: list[str], weights: tuple[float, ...], share
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
-    A document that is taken more than once comes as several rows.  Where the
-    last block of a shard ends within a document, that row holds the words up to
-    there.  Documents without words are left out.
+    A document that is taken more than once comes as several rows.
+    Texts are never cut.  Documents without words are left out.
     """
     planned = plan_mix(docs.select(F.struct("*").alias("given_row"), "doc_id", "text", "source"), **settings)
-    rows = planned.filter("taken > 0").withColumn("left", F.explode(
-        F.transform(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size"))),
-                    lambda n: F.least("size", F.col("taken") - n * F.col("size")))))
-    # Cutting before each word keeps the white space of the text as it is.
-    begun = F.split(F.ltrim(F.col("text"), F.lit(SPACE_CHARS)), f"(?<=[{SPACE}])(?=[^{SPACE}])")
-    text = F.when(F.col("left") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(begun, F.lit(1), F.col("left").cast("int")), ""))
-    new = {"text": text}
-    rows = rows.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    new["text"] = F.col("text")
-    return rows.select(*add_columns("given_row", docs.columns, new)).select(*docs.columns)
+    rows = planned.filter("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size"))))
+    return rows.select(*[F.col("given_row")[c].alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

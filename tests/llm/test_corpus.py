@@ -134,6 +134,13 @@ def test_mix_comes_near_its_targets(spark, odd):
     assert mixing.plan_mix(odd).filter(F.col("taken") > 2 * F.col("size")).count() == 0
 
 
+def test_mix_never_cuts_a_text(spark):
+    docs = frame(spark, [prose(i, 170 + 31 * i) for i in range(20)])
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    mixed = mixing.mix(docs).collect()
+    assert mixed and all(r.text == texts[r.doc_id] for r in mixed)
+
+
 def test_quality_rules_reject_junk(spark, odd):
     junk = " ".join(w + "###%%%" for w in prose(99, 200).split())
     docs = frame(spark, [prose(i, 100 + i) for i in range(80)] + [junk, junk.replace("#", "$"), "short text", "la " * 50])
