@@ -49,6 +49,27 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+class ReplacedTables:
+    """Stored tables of which each takes the place of the one before, as in an iteration.
+
+    Only folders that this object wrote are removed, each once its successor is
+    complete, so the disk holds two at most.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write and reread ``df``, then remove the table that the last call wrote."""
+        before, self._folder = self._folder, f"{checkpoint_dir(self._spark)}/corpus/{uuid.uuid4().hex}"
+        df.write.parquet(self._folder)
+        if before:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return self._spark.read.schema(df.schema).parquet(self._folder)
+
+
 def add_columns(row: str, names: list[str], new: dict[str, Column]) -> list[Column]:
     """The columns packed in struct ``row``, then ``new``; a new column takes the
     place of an input column of the same name."""
