@@ -13,6 +13,10 @@ consecutive models together with
 A model's rows are bounded by the calendar (one row per working day, times
 eleven operating hours), which is what makes an in-task fit safe: facts are
 always aggregated to series cells before they reach this job.
+
+:func:`fit_models` returns the models themselves, one row per series with the
+trees as arrays.  Saved as a table they outlive the session, and :func:`predict`
+scores any later rows from that table alone, in Spark expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,7 +109,7 @@ def _model_chunks(batches, keys):
         yield pending
 
 
-def _fit_chunk(pdf, keys, features, label, params):
+def _fit_chunk(pdf, keys, features, label, params, keep_trees=False):
     starts = _model_starts(pdf, keys)
     model = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(pdf))))
     X = pdf[features].astype("float64").to_numpy()
@@ -114,7 +118,7 @@ def _fit_chunk(pdf, keys, features, label, params):
     firsts = pdf.iloc[starts]
     plist = [_group_params(firsts.iloc[[j]], params) for j in range(len(starts))]
     seeds = [stable_seed(*[firsts[k].iloc[j] for k in keys]) for j in range(len(starts))]
-    return starts, model, boost_many(X, y, role, model, plist, seeds)
+    return starts, model, boost_many(X, y, role, model, plist, seeds, keep_trees)
 
 
 def fit_and_score(rows: DataFrame, keys: list[str], order: list[str], features: list[str], label: str,
@@ -172,6 +176,63 @@ def fit_curves(rows: DataFrame, keys: list[str], order: list[str], features: lis
     return _by_model(data, keys, order, partitions).mapInPandas(run, schema)
 
 
+def fit_models(rows: DataFrame, keys: list[str], order: list[str], features: list[str], label: str,
+               params: BoostParams, partitions: int | None = None) -> DataFrame:
+    """The model of every series as a row: its keys, rows seen, best round and
+    holdout RMSE, and its trees.  Rows with the score role are ignored.
+
+    ``root`` lists the first node of each tree; ``feature``, ``number`` and ``left``
+    describe the nodes of all trees (see :class:`treeboost.Trees`).
+    """
+    fields = {f.name: f for f in rows.schema.fields}
+    schema = T.StructType.fromDDL(
+        "objective string, features array<string>, train_rows long, holdout_rows long, best_round int, holdout_rmse double, "
+        "depth int, base double, root array<int>, feature array<int>, number array<double>, left array<int>")
+    schema = T.StructType([fields[c] for c in keys] + schema.fields)
+    extra = [c for c in PARAM_COLUMNS if c in rows.columns]
+
+    def run(batches):
+        for pdf in _model_chunks(batches, keys):
+            starts, model, results = _fit_chunk(pdf, keys, features, label, params, keep_trees=True)
+            seen = np.zeros((len(starts), 2), dtype=np.int64)
+            np.add.at(seen, (model, pdf["role"].to_numpy()), 1)
+            out = pdf.iloc[starts][keys].reset_index(drop=True)
+            trees = [r.trees for r in results]
+            out["objective"] = params.objective
+            out["features"] = [features] * len(out)
+            out["train_rows"], out["holdout_rows"] = seen.T
+            out["best_round"] = [r.best_round for r in results]
+            out["holdout_rmse"] = [r.holdout_rmse[r.best_round - 1] if r.best_round else None for r in results]
+            out["depth"] = [_group_params(pdf.iloc[[at]], params).max_depth for at in starts]
+            for name in ("base", "root", "feature", "number", "left"):
+                out[name] = [getattr(t, name) for t in trees]
+            yield out
+
+    data = rows.filter(F.col("role") != SCORE_ROLE).select(*dict.fromkeys([*keys, *order, "role", label, *features, *extra]))
+    return _by_model(data, keys, order, partitions).mapInPandas(run, schema)
+
+
+def _value(features: list[str]) -> Column:
+    """The sum of a model's leaves that a row reaches, tree by tree from the base."""
+    # a missing value is below every threshold
+    x = F.array(*[F.nullif(F.col(c).cast("double"), F.lit(float("nan"))) for c in features])
+
+    def step(node: Column, _: Column) -> Column:
+        reaches = F.get(x, F.get("_m.feature", node)) >= F.get("_m.number", node)
+        return F.when(F.get("_m.feature", node) < 0, node).otherwise(F.get("_m.left", node) + F.coalesce(reaches.cast("int"), F.lit(0)))
+
+    leaf = lambda root: F.aggregate(F.sequence(F.lit(1), F.col("_m.depth")), root, step)
+    return F.aggregate("_m.root", F.col("_m.base"), lambda total, root: total + F.get("_m.number", leaf(root)))
+
+
+def predict(rows: DataFrame, models: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
+    """Add ``forecast`` to the rows of every series that has a saved model; other rows are left out."""
+    packed = models.select(*keys, F.struct("objective", "depth", "base", "root", "feature", "number", "left").alias("_m"))
+    value = F.col("_value")
+    forecast = F.when(F.col("_m.objective") == "logistic", 1 / (1 + F.exp(-value))).otherwise(value)
+    return rows.join(packed, keys).withColumn("_value", _value(features)).select(*rows.columns, forecast.alias("forecast"))
+
+
 def model_rows(split: DataFrame, horizon: DataFrame | None, keys: list[str], order: list[str],
                features: list[str], label: str) -> DataFrame:
     """Stack split training/holdout rows and horizon rows into one frame with

@@ -48,6 +48,19 @@ class BoostParams:
     subsample: float = 1.0
 
 
+@dataclass
+class Trees:
+    """The trees of one model up to its best round.  A node with a feature sends a row to
+    ``left`` or, if its value reaches ``number``, to the node after that; a leaf
+    (feature -1) adds ``number``.  Missing values go left."""
+
+    base: float  # prediction (logistic: margin) before the first tree
+    root: np.ndarray
+    feature: np.ndarray
+    number: np.ndarray
+    left: np.ndarray
+
+
 @dataclass
 class BoostResult:
     prediction: np.ndarray  # per input row, at the best round (probability for logistic)
@@ -55,6 +68,7 @@ class BoostResult:
     holdout_rmse: np.ndarray  # per round, NaN when there is no holdout
     rounds_run: int
     best_round: int
+    trees: Trees | None = None
 
 
 def stable_seed(*parts) -> int:
@@ -63,24 +77,6 @@ def stable_seed(*parts) -> int:
     return int.from_bytes(digest[:8], "little") & ((1 << 63) - 1)
 
 
-def _sigmoid(m):
-    return 1.0 / (1.0 + np.exp(-m))
-
-
-def _grad_hess(objective, margin, y):
-    if objective == "logistic":
-        p = _sigmoid(margin)
-        return p - y, p * (1.0 - p)
-    return margin - y, np.ones_like(margin)
-
-
-def _rmse(objective, margin, y):
-    if len(y) == 0:
-        return np.nan
-    pred = _sigmoid(margin) if objective == "logistic" else margin
-    return float(np.sqrt(np.mean((pred - y) ** 2)))
-
-
 def _encode_missing(X):
     X = np.array(X, dtype=np.float64)
     for f in range(X.shape[1]):
@@ -101,10 +97,10 @@ def boost(X: np.ndarray, y: np.ndarray, role: np.ndarray, params: BoostParams, s
     return boost_many(X, y, role, np.zeros(len(y), dtype=np.int64), [params], [seed])[0]
 
 
-def boost_many(X, y, role, model, params: list[BoostParams], seeds: list[int]) -> list[BoostResult]:
+def boost_many(X, y, role, model, params: list[BoostParams], seeds: list[int], keep_trees: bool = False) -> list[BoostResult]:
     """Fit one model per value of ``model`` (0..M-1, rows of a model in
     their processing order) and return a result per model, its
-    ``prediction`` holding that model's rows in input order.
+    ``prediction`` holding that model's rows in input order, and its trees if kept.
 
     The trees of all models grow together: at every level the nodes of all
     models share one histogram pass, while each node keeps its own model's
@@ -124,7 +120,7 @@ def boost_many(X, y, role, model, params: list[BoostParams], seeds: list[int]) -
         tr = r[role[r] == TRAIN]
         base = 0.0 if params[m].objective == "logistic" else 0.5
         if tr.size == 0:
-            results[m] = BoostResult(np.full(r.size, 0.5), np.array([]), np.array([]), 0, 0)
+            results[m] = BoostResult(np.full(r.size, 0.5), np.array([]), np.array([]), 0, 0, _no_trees(base))
         elif np.all(y[tr] == y[tr[0]]):
             order = np.argsort(role[r], kind="stable")
             rr = r[order]
@@ -139,12 +135,26 @@ def boost_many(X, y, role, model, params: list[BoostParams], seeds: list[int]) -
         idx = np.concatenate([rows_of[m] for m in tree_models])
         local = np.repeat(np.arange(len(tree_models)), [rows_of[m].size for m in tree_models])
         outs = _boost_trees(X[idx], y[idx], role[idx], local, [params[m] for m in tree_models],
-                            [seeds[m] for m in tree_models])
+                            [seeds[m] for m in tree_models], keep_trees)
         for j, m in enumerate(tree_models):
             results[m] = outs[j]
     return results
 
 
+def _no_trees(base):
+    none = np.empty(0, np.int32)
+    return Trees(float(base), none, none, np.empty(0), none)
+
+
+def _trees(grown, m, best_round, base):
+    """The nodes of model ``m``, numbered anew."""
+    rnd, model, depth, feature, number, left = grown
+    mine = (model == m) & (rnd <= best_round)
+    place = (np.cumsum(mine) - 1).astype(np.int32)
+    return Trees(base, place[mine & (depth == 0)], feature[mine].astype(np.int32), number[mine],
+                 place[np.where(feature >= 0, left, 0)[mine]])
+
+
 def _boost_constant(y, ho, n_tr, params, base):
     """Constant training labels: every gradient is equal, so no split ever has
     positive gain and each tree is a single leaf.  The margin is then one
@@ -181,10 +191,10 @@ def _boost_constant(y, ho, n_tr, params, base):
     if not n_ho or params.patience is None:
         best_round, best_m = rnd, m
     final = 1.0 / (1.0 + np.exp(-best_m)) if logistic else best_m
-    return BoostResult(np.full(len(y), final), np.array(tr_curve), np.array(ho_curve), rnd, best_round)
+    return BoostResult(np.full(len(y), final), np.array(tr_curve), np.array(ho_curve), rnd, best_round, _no_trees(best_m))
 
 
-def _boost_trees(X, y, role, mod, params, seeds):
+def _boost_trees(X, y, role, mod, params, seeds, keep_trees):
     """Level-wise growth of the trees of M models at once (rows grouped by model)."""
     p0 = params[0]
     obj, lam, mcw, gamma = p0.objective, p0.reg_lambda, p0.min_child_weight, p0.gamma
@@ -201,10 +211,8 @@ def _boost_trees(X, y, role, mod, params, seeds):
     tr = role == TRAIN
     ho = role == HOLDOUT
     tr_idx = np.flatnonzero(tr)
-    # Bin each feature by the rank of its distinct training values over all
-    # models; a threshold still lies between values present in the node.
-    # Bins of all features sit side by side: a node's histogram has one slot
-    # per (feature, value).
+    # Bins are the distinct training values over all models, those of all features
+    # side by side; a threshold still lies between values present in the node.
     Xtr = X[tr_idx]
     uniq = [np.unique(Xtr[:, f]) for f in range(F)]
     feats = [f for f in range(F) if len(uniq[f]) > 1] or [0]
@@ -232,8 +240,7 @@ def _boost_trees(X, y, role, mod, params, seeds):
     has_ho = n_ho_m > 0
     margin = np.full(n, 0.0 if logistic else 0.5)
     best_pred = margin.copy()
-    # Rows of finished models leave the working set once half the models in
-    # it have stopped; their final values are written back first.
+    # Rows of finished models leave the working set once half of them have stopped.
     mod_all = mod
     all_margin, all_best = margin.copy(), best_pred.copy()
     W = np.arange(n)
@@ -242,7 +249,8 @@ def _boost_trees(X, y, role, mod, params, seeds):
     best_round = np.zeros(M, dtype=np.int64)
     rounds_run = np.zeros(M, dtype=np.int64)
     live_m = np.ones(M, dtype=bool)
-    curve_live, curve_tr, curve_ho = [], [], []
+    curves = []  # per round the RMSE of every model on its training and holdout rows
+    grown, n_grown = [], 0
     rnd = 0
     while live_m.any():
         rnd += 1
@@ -282,7 +290,11 @@ def _boost_trees(X, y, role, mod, params, seeds):
                 GT = np.bincount(li, weights=gw, minlength=K)
                 HT = np.bincount(li, weights=hw, minlength=K)
                 alive = node >= 0
-                step[alive] = (-eta_m[node_model] * GT / (HT + lam))[node[alive]]
+                leaf = -eta_m[node_model] * GT / (HT + lam)
+                step[alive] = leaf[node[alive]]
+                if keep_trees:
+                    grown.append((np.full(K, rnd), node_model, np.full(K, depth), np.full(K, -1), leaf, np.full(K, -1)))
+                    n_grown += K
                 break
             flat = (li[:, None] * B + xb[live]).ravel()
             size = K * B
@@ -318,19 +330,16 @@ def _boost_trees(X, y, role, mod, params, seeds):
             alive = np.flatnonzero(node >= 0)
             nk = node[alive]
             done = ~splits[nk]
-            if done.any():
-                leaf = -eta_m[node_model] * GT / (HT + lam)
-                step[alive[done]] = leaf[nk[done]]
-                node[alive[done]] = -1
+            leaf = -eta_m[node_model] * GT / (HT + lam)
+            step[alive[done]] = leaf[nk[done]]
+            node[alive[done]] = -1
             go = alive[~done]
-            if go.size == 0:
-                break
             sk = np.flatnonzero(splits)
             # first candidate within tolerance of the node's best: earlier
             # feature, then lower threshold
             tol = 1e-9 * np.abs(top)
             ok = np.flatnonzero(splits[k] & (gain >= (top - tol)[k]))
-            first = ok[np.r_[True, k[ok][1:] != k[ok][:-1]]]
+            first = ok[np.r_[True, k[ok][1:] != k[ok][:-1]][: ok.size]]
             thr = np.full(K, np.inf)
             fk = np.zeros(K, dtype=np.int64)
             # the next candidate slot of the node is the next value present
@@ -338,6 +347,12 @@ def _boost_trees(X, y, role, mod, params, seeds):
             thr[k[first]] = 0.5 * (values[b[first]] + values[b[first + 1]])
             fk[k[first]] = feat_of_bin[b[first]]
             child = np.cumsum(splits) - 1  # position of a split node among split nodes
+            if keep_trees:
+                grown.append((np.full(K, rnd), node_model, np.full(K, depth), np.where(splits, feats_arr[fk], -1),
+                              np.where(splits, thr, leaf), n_grown + K + 2 * child))
+                n_grown += K
+            if go.size == 0:
+                break
             gk = node[go]
             right = Xs[go, fk[gk]] >= thr[gk]
             node[go] = 2 * child[gk] + right
@@ -351,9 +366,7 @@ def _boost_trees(X, y, role, mod, params, seeds):
         with np.errstate(invalid="ignore", divide="ignore"):
             ho_rmse = np.sqrt(np.bincount(mod_ho, weights=(ph - y[ho_idx]) ** 2, minlength=M) / n_ho_m)
         ho_rmse[~has_ho] = np.nan
-        curve_live.append(np.flatnonzero(live_m))
-        curve_tr.append(tr_rmse[live_m])
-        curve_ho.append(ho_rmse[live_m])
+        curves.append((tr_rmse, ho_rmse))
         rounds_run[live_m] = rnd
         improved = live_m & has_ho & (ho_rmse < best)
         if improved.any():
@@ -370,12 +383,8 @@ def _boost_trees(X, y, role, mod, params, seeds):
     sel = last[mod]
     all_best[sel] = all_margin[sel]
     pred = 1.0 / (1.0 + np.exp(-all_best)) if logistic else all_best
-    # per-model curves
-    tr_c = [[] for _ in range(M)]
-    ho_c = [[] for _ in range(M)]
-    for ms, a, b in zip(curve_live, curve_tr, curve_ho):
-        for j, m in enumerate(ms):
-            tr_c[m].append(a[j])
-            ho_c[m].append(b[j])
-    return [BoostResult(pred[mod == m], np.array(tr_c[m]), np.array(ho_c[m]), int(rounds_run[m]), int(best_round[m]))
-            for m in range(M)]
+    base = 0.0 if logistic else 0.5
+    grown = [np.concatenate(column) for column in zip(*grown)]
+    curves = np.array(curves)
+    return [BoostResult(pred[mod == m], *curves[: rounds_run[m], :, m].T.copy(), int(rounds_run[m]), int(best_round[m]),
+                        _trees(grown, m, best_round[m], base) if keep_trees else None) for m in range(M)]

@@ -147,6 +147,40 @@ def backtest_daily_volume(spark: SparkSession, base: str, seed=S.BACKTEST_SEED,
     return holdout
 
 
+def daily_models(spark: SparkSession, base: str, as_of=S.MODEL_AS_OF, folder: str | None = None,
+                 params: BoostParams = S.DAILY_PARAMS) -> DataFrame:
+    """The saved model of every warehouse, trained on what was loaded before ``as_of``.
+
+    Trained and written to ``folder`` once; calls with the same training days,
+    from any session, read the table."""
+    day = F.lit(dt.date.fromisoformat(str(as_of)))
+    known = read_table(spark, base, "shipped_lines").filter((F.col("loaded_at") < day) & (F.col("ship_date") < day))
+    training = series.daily_training_set(cleaning.current_shipped_lines(known), read_table(spark, base, "workday_calendar"),
+                                         read_table(spark, base, "outlier_dates"), as_of)
+    rows = modeling.model_rows(sampling.stratified_split(training, KEYS, "lines", ["date"], S.DAILY_SEED), None, KEYS, ["date"], FEATURES, "lines")
+    fit = lambda: modeling.fit_models(rows, KEYS, ["date"], FEATURES, "label", params)
+    return sinks.kept(spark, folder or sinks.output_dir(spark, sinks.dataset_tag(base), "daily", "models"), rows, str(params), fit)
+
+
+def forecast_with_models(models: DataFrame, calendar: DataFrame, start, end) -> DataFrame:
+    """Forecast every working day of a period for every warehouse in a table of saved
+    models.  Needs no history and no training."""
+    days = series.horizon(models.select(*KEYS), calendar, start, end)
+    return modeling.predict(days, models, KEYS, FEATURES).select(*KEYS, "date", "forecast")
+
+
+def forecast_from_saved_models(spark: SparkSession, base: str, as_of=S.MODEL_AS_OF, end=S.HORIZON_END) -> DataFrame:
+    """How long a saved model stays good: forecasts from ``as_of`` to ``end`` by models
+    trained once before, next to the lines that were shipped."""
+    models = daily_models(spark, base, as_of)
+    forecast = forecast_with_models(models, read_table(spark, base, "workday_calendar"), as_of, end)
+    history = models.select(*KEYS, (F.col("train_rows") + F.col("holdout_rows")).alias("history_days"))
+    actual = cleaning.current_shipped_lines(read_table(spark, base, "shipped_lines")).select(
+        "whse", F.col("ship_date").alias("date"), F.col("lines").alias("actual"))
+    return with_errors(forecast.join(history, KEYS).join(actual, ["whse", "date"], "left")).select(
+        "whse", "date", "history_days", "forecast", "actual", "error_rate_abs")
+
+
 def _history_by_run(shipped: DataFrame, first_run, last_run) -> DataFrame:
     """The values each monthly run knew: per ``run_date``, warehouse and earlier shipping
     day the lines of the latest load before that run.

@@ -10,6 +10,8 @@ from linecast.operators.treeboost import BoostParams
 # ("one week" spans eight calendar days).
 AS_OF = "2018-10-01"
 HORIZON_END = "2018-10-08"
+# Saved daily models know the loads before this day.
+MODEL_AS_OF = "2018-07-01"
 # Outlier detection looks at history up to and including this day.
 HISTORY_END = "2018-09-30"
 # First and last monthly run of the daily forecast's backtest.

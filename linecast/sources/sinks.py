@@ -13,8 +13,10 @@ table, not across tables).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,8 +59,6 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 
 def dataset_tag(base_dir: str) -> str:
     """A short, stable folder name for the outputs derived from one input folder."""
-    import hashlib
-
     absolute = os.path.abspath(base_dir)
     return os.path.basename(absolute.rstrip("/")) + "-" + hashlib.md5(absolute.encode()).hexdigest()[:8]
 
@@ -156,6 +156,20 @@ def write_table(df: DataFrame, path: str) -> str:
     return target
 
 
+def kept(spark: SparkSession, folder: str, source: DataFrame, settings: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``make`` derives from ``source`` and ``settings``, written on first use.
+
+    It is kept under a fingerprint of the source rows, so a later call or session
+    with the same rows and settings reads it, and changed rows give a new one.
+    """
+    total = source.select(F.xxhash64(*source.columns).cast("decimal(38,0)").alias("h")).agg(F.sum("h").alias("h"), F.count("h").alias("n")).first()
+    path = os.path.join(folder, hashlib.md5(f"{total.h}:{total.n}:{source.columns}:{settings}".encode()).hexdigest())
+    p, fs = _fs(spark, path)
+    runs = sorted(s.getPath().toString() for s in fs.listStatus(p)) if fs.exists(p) else []
+    complete = [run for run in runs if fs.exists(_fs(spark, f"{run}/_SUCCESS")[0])]
+    return spark.read.parquet(complete[0] if complete else write_table(make(), path))
+
+
 def publish(df: DataFrame, job: str, base: str) -> DataFrame:
     """Write a job's result as a new table of its output folder and read it back."""
     spark = df.sparkSession

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linecast.operators.treeboost import HOLDOUT, SCORE, TRAIN, BoostParams, boost
+from linecast.operators.treeboost import HOLDOUT, SCORE, TRAIN, BoostParams, boost, boost_many
 
 
 def brute_force(X, y, rounds, depth, eta, logistic=False, lam=1.0, mcw=1.0):
@@ -140,3 +140,24 @@ def test_batched_models_equal_models_fitted_alone():
             assert many[j].rounds_run == alone.rounds_run and many[j].best_round == alone.best_round
             assert np.allclose(many[j].prediction, alone.prediction, rtol=1e-12, atol=1e-12)
             assert np.allclose(many[j].train_rmse, alone.train_rmse, rtol=1e-12)
+
+
+@pytest.mark.parametrize("objective", ["squared", "logistic"])
+def test_kept_trees_give_the_predictions(objective):
+    rng = np.random.default_rng(4)
+    model = np.repeat(np.arange(4), 60)
+    X = rng.integers(0, 9, size=(240, 3)).astype(float)
+    X[rng.random((240, 3)) < 0.1] = np.nan
+    y = (np.nan_to_num(X[:, 0]) * 3 + model > 12) * 1.0
+    y[model == 3] = 1.0  # a constant label grows no trees
+    params = [BoostParams(objective, eta=0.3, max_depth=d, max_rounds=200, patience=5) for d in (3, 2, 5, 4)]
+    for m, res in enumerate(boost_many(X, y, rng.integers(0, 3, 240), model, params, [0] * 4, keep_trees=True)):
+        t = res.trees
+        for row, want in zip(X[model == m], res.prediction):
+            total = t.base
+            for node in t.root:
+                while t.feature[node] >= 0:
+                    node = t.left[node] + (row[t.feature[node]] >= t.number[node])
+                total += t.number[node]
+            assert want == (total if objective == "squared" else 1 / (1 + np.exp(-total)))
+        assert len(t.root) == (res.best_round if m < 3 else 0)
