@@ -20,7 +20,7 @@ from linecast.operators.evaluation import accuracy, with_errors
 from linecast.operators.treeboost import BoostParams
 from linecast.plans import settings as S
 from linecast.plans.inputs import backtest_training_set, history_row_ordinals
-from linecast.sources import sinks
+from linecast.sources import keyed, sinks
 from linecast.sources.tables import read_table
 
 KEYS = ["whse"]
@@ -73,7 +73,7 @@ def forecast_daily_shipped(spark: SparkSession, base: str, as_of=S.AS_OF, end=S.
     holdout = _holdout(scored).join(ordinals, KEYS + ["date"]).withColumn("run_date", F.lit(dt.date.fromisoformat(str(as_of))))
     sinks.write_csv(holdout, f"{out_dir}/daily_holdout", ["whse", "run_date"], ["date"])
     forecast = _horizon(scored)
-    sinks.upsert(spark, f"{out_dir}/daily_forecast", forecast, ["whse", "date"])
+    keyed.upsert(spark, f"{out_dir}/daily_forecast", forecast, ["whse", "date"])
     return forecast
 
 

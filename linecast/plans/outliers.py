@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linecast.operators import cleaning, outliers, series
 from linecast.plans import settings as S
-from linecast.sources import sinks
+from linecast.sources import keyed, sinks
 from linecast.sources.tables import read_table
 
 HOURLY_SERIES = ["whse", "equipment", "hour"]
@@ -74,7 +74,7 @@ def refresh_outlier_hours(spark: SparkSession, base: str, until=S.HISTORY_END, t
         "whse", "equipment", F.col("out_date").alias("date"), F.col("out_hour").alias("hour"))
     merged = merge_listed(listed, detect_hourly_outliers(spark, base, until), CELL)
     target = target or sinks.output_dir(spark, sinks.dataset_tag(base), "outliers", "outlier_hours")
-    sinks.upsert(spark, target, merged, CELL)
+    keyed.upsert(spark, target, merged, CELL)
     return merged
 
 
@@ -84,7 +84,7 @@ def refresh_outlier_dates(spark: SparkSession, base: str, until=S.HISTORY_END, t
     listed = read_table(spark, base, "outlier_dates").select("whse", F.col("outlier_date").alias("date"))
     merged = merge_listed(listed, detect_daily_outliers(spark, base, until), ["whse", "date"])
     target = target or sinks.output_dir(spark, sinks.dataset_tag(base), "outliers", "outlier_dates")
-    sinks.upsert(spark, target, merged, ["whse", "date"])
+    keyed.upsert(spark, target, merged, ["whse", "date"])
     return merged
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from linecast.sources.sinks import OUTPUT_DIR_CONF
+
 
 def local_session(app: str = "linecast", cores: str = "*", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
@@ -25,6 +27,9 @@ def local_session(app: str = "linecast", cores: str = "*", shuffle_partitions: i
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    if checkpoint_dir:
+        if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+            spark.sparkContext.setCheckpointDir(checkpoint_dir)
+        if not spark.conf.get(OUTPUT_DIR_CONF, None):  # Spark's own checkpoint path differs from session to session
+            spark.conf.set(OUTPUT_DIR_CONF, f"{checkpoint_dir}/linecast")
     return spark

@@ -1,13 +1,8 @@
-"""Publishing: keyed upserts, CSV exports and job output folders.
-
-Parquet has no MERGE, and a plan must never overwrite the files it reads.
-A keyed table is therefore a folder of numbered snapshots
-(``v=000001``, ``v=000002``, ...).  An upsert reads the newest committed
-snapshot, replaces the rows of the updated keys, appends new keys and writes
-the result as the next snapshot; readers take the newest snapshot with a
-``_SUCCESS`` marker.  Nothing is ever deleted or overwritten, so a failed or
-concurrent writer cannot damage the current snapshot (the swap is atomic per
-table, not across tables).
+"""Publishing: CSV exports, result tables and job output folders.
+
+Nothing is ever overwritten: every export and table is a new run folder, and
+readers take complete ones only.  Tables that are updated by key live in
+:mod:`linecast.sources.keyed`.
 """
 
 from __future__ import annotations
@@ -24,12 +19,23 @@ from pyspark.sql import functions as F
 OUTPUT_DIR_CONF = "spark.linecast.outputDir"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """A path and its file system, local or remote."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    p, fs = file_system(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -63,67 +69,6 @@ def dataset_tag(base_dir: str) -> str:
     return os.path.basename(absolute.rstrip("/")) + "-" + hashlib.md5(absolute.encode()).hexdigest()[:8]
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-            out.append((int(name[2:]), done))
-    return sorted(out)
-
-
-def current_snapshot(spark: SparkSession, path: str) -> str | None:
-    committed = [v for v, done in _versions(spark, path) if done]
-    return os.path.join(path, f"v={committed[-1]:06d}") if committed else None
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed snapshot of a keyed table, or None."""
-    snap = current_snapshot(spark, path)
-    return spark.read.parquet(snap) if snap else None
-
-
-def latest_per_key(updates: DataFrame, keys: list[str], order_by: list[str] | None) -> DataFrame:
-    """Rows apply in ``order_by`` order, so per key the last one wins.
-    Without an order the batch must not repeat a key with different values;
-    exact copies collapse."""
-    if not order_by:
-        return updates.dropDuplicates()
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_by])
-    return updates.withColumn("_pos", F.row_number().over(w)).filter("_pos = 1").drop("_pos")
-
-
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
-    """Insert new keys and overwrite every non-key column of existing ones.
-
-    With ``order_by`` a row only replaces one that does not come after it, so an
-    old batch applied again changes nothing.  Columns are matched by name and
-    type with the current table.  An empty batch is a no-op.  Returns the new
-    current table.
-    """
-    if not keys:
-        raise ValueError("an upsert needs key columns")
-    current = read_keyed(spark, path)
-    if updates.isEmpty():
-        return current if current is not None else updates
-    if current is not None:
-        updates = conform(updates, current.schema)
-    if current is not None and order_by:
-        merged = latest_per_key(current.unionByName(updates), keys, order_by)
-    else:
-        batch = latest_per_key(updates, keys, order_by)
-        merged = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    versions = _versions(spark, path)
-    nxt = (versions[-1][0] + 1) if versions else 1
-    target = os.path.join(path, f"v={nxt:06d}")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
 def run_id() -> str:
     """A unique name for one run's export folder."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -164,9 +109,14 @@ def kept(spark: SparkSession, folder: str, source: DataFrame, settings: str, mak
     """
     total = source.select(F.xxhash64(*source.columns).cast("decimal(38,0)").alias("h")).agg(F.sum("h").alias("h"), F.count("h").alias("n")).first()
     path = os.path.join(folder, hashlib.md5(f"{total.h}:{total.n}:{source.columns}:{settings}".encode()).hexdigest())
-    p, fs = _fs(spark, path)
+    return written_once(spark, path, make)
+
+
+def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The complete table under ``path``, written from ``make`` if there is none yet."""
+    p, fs = file_system(spark, path)
     runs = sorted(s.getPath().toString() for s in fs.listStatus(p)) if fs.exists(p) else []
-    complete = [run for run in runs if fs.exists(_fs(spark, f"{run}/_SUCCESS")[0])]
+    complete = [run for run in runs if fs.exists(file_system(spark, f"{run}/_SUCCESS")[0])]
     return spark.read.parquet(complete[0] if complete else write_table(make(), path))
 
 

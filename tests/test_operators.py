@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linecast.functions.columns import FEATURES
 from linecast.operators import calendar, ensemble, outliers, sampling, series
 from linecast.operators.evaluation import with_errors
-from linecast.sources import sinks
+from linecast.sources import keyed, sinks
 
 D = dt.date
 
@@ -129,12 +129,12 @@ def test_error_columns(spark):
 def test_upsert_last_wins_and_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     schema = "k int, v string, pos int"
-    sinks.upsert(spark, path, spark.createDataFrame([(1, "a", 0), (2, "b", 0)], schema), ["k"])
+    keyed.upsert(spark, path, spark.createDataFrame([(1, "a", 0), (2, "b", 0)], schema), ["k"])
     batch = spark.createDataFrame([(2, "c", 1), (2, "d", 2), (3, "e", 3)], schema)
-    once = sorted((r.k, r.v) for r in sinks.upsert(spark, path, batch, ["k"], order_by=["pos"]).collect())
-    twice = sorted((r.k, r.v) for r in sinks.upsert(spark, path, batch, ["k"], order_by=["pos"]).collect())
+    once = sorted((r.k, r.v) for r in keyed.upsert(spark, path, batch, ["k"], order_by=["pos"]).collect())
+    twice = sorted((r.k, r.v) for r in keyed.upsert(spark, path, batch, ["k"], order_by=["pos"]).collect())
     assert once == twice == [(1, "a"), (2, "d"), (3, "e")]
-    empty = sinks.upsert(spark, path, spark.createDataFrame([], schema), ["k"])
+    empty = keyed.upsert(spark, path, spark.createDataFrame([], schema), ["k"])
     assert sorted((r.k, r.v) for r in empty.collect()) == once
 
 
