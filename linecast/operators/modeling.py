@@ -212,25 +212,30 @@ def fit_models(rows: DataFrame, keys: list[str], order: list[str], features: lis
     return _by_model(data, keys, order, partitions).mapInPandas(run, schema)
 
 
-def _value(features: list[str]) -> Column:
+def _value(row: Column, features: list[str]) -> Column:
     """The sum of a model's leaves that a row reaches, tree by tree from the base."""
     # a missing value is below every threshold
-    x = F.array(*[F.nullif(F.col(c).cast("double"), F.lit(float("nan"))) for c in features])
+    x = F.array(*[F.nullif(row[c].cast("double"), F.lit(float("nan"))) for c in features])
 
     def step(node: Column, _: Column) -> Column:
-        reaches = F.get(x, F.get("_m.feature", node)) >= F.get("_m.number", node)
-        return F.when(F.get("_m.feature", node) < 0, node).otherwise(F.get("_m.left", node) + F.coalesce(reaches.cast("int"), F.lit(0)))
+        reaches = F.get(x, F.get("feature", node)) >= F.get("number", node)
+        return F.when(F.get("feature", node) < 0, node).otherwise(F.get("left", node) + F.coalesce(reaches.cast("int"), F.lit(0)))
 
-    leaf = lambda root: F.aggregate(F.sequence(F.lit(1), F.col("_m.depth")), root, step)
-    return F.aggregate("_m.root", F.col("_m.base"), lambda total, root: total + F.get("_m.number", leaf(root)))
+    leaf = lambda root: F.aggregate(F.sequence(F.lit(1), F.col("depth")), root, step)
+    return F.aggregate("root", F.col("base"), lambda total, root: total + F.get("number", leaf(root)))
 
 
 def predict(rows: DataFrame, models: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
-    """Add ``forecast`` to the rows of every series that has a saved model; other rows are left out."""
-    packed = models.select(*keys, F.struct("objective", "depth", "base", "root", "feature", "number", "left").alias("_m"))
-    value = F.col("_value")
-    forecast = F.when(F.col("_m.objective") == "logistic", 1 / (1 + F.exp(-value))).otherwise(value)
-    return rows.join(packed, keys).withColumn("_value", _value(features)).select(*rows.columns, forecast.alias("forecast"))
+    """Add ``forecast`` to the rows of every series that has a saved model; other rows are left out.
+
+    The rows of a series meet its model together, so a model is moved once per
+    series instead of once per row."""
+    series = rows.select(*keys, F.struct("*").alias("_row")).groupBy(*keys).agg(F.collect_list("_row").alias("_rows"))
+    model = models.select(*keys, "objective", "depth", "base", "root", "feature", "number", "left")
+    scored = F.transform("_rows", lambda row: F.struct(row.alias("row"), _value(row, features).alias("value")))
+    found = series.join(model, keys).select("objective", F.explode(scored).alias("s"))
+    value = F.col("s.value")
+    return found.select("s.row.*", F.when(F.col("objective") == "logistic", 1 / (1 + F.exp(-value))).otherwise(value).alias("forecast"))
 
 
 def model_rows(split: DataFrame, horizon: DataFrame | None, keys: list[str], order: list[str],

@@ -18,6 +18,7 @@ from linecast.functions.columns import FEATURES
 from linecast.operators import cleaning, modeling, sampling, series
 from linecast.operators.evaluation import accuracy, with_errors
 from linecast.operators.treeboost import BoostParams
+from linecast.plans import scoring
 from linecast.plans import settings as S
 from linecast.plans.inputs import backtest_training_set, history_row_ordinals
 from linecast.sources import keyed, sinks
@@ -32,18 +33,20 @@ def _training(spark, base, as_of):
                                      read_table(spark, base, "outlier_dates"), as_of)
 
 
-def model_frame(spark: SparkSession, base: str, as_of=S.AS_OF, end=S.HORIZON_END, seed=S.DAILY_SEED) -> DataFrame:
-    """Split training rows plus horizon rows of every trained warehouse."""
+def _split_and_horizon(spark, base, as_of, end) -> tuple[DataFrame, DataFrame]:
     training = _training(spark, base, as_of)
-    split = sampling.stratified_split(training, KEYS, "lines", ["date"], seed)
     hz = series.horizon(training.select("whse").distinct(), read_table(spark, base, "workday_calendar"), as_of, end)
-    return modeling.model_rows(split, hz, KEYS, ["date"], FEATURES, "lines")
+    return sampling.stratified_split(training, KEYS, "lines", ["date"], S.DAILY_SEED), hz
+
+
+def model_frame(spark: SparkSession, base: str, as_of=S.AS_OF, end=S.HORIZON_END) -> DataFrame:
+    """Split training rows plus horizon rows of every trained warehouse."""
+    return modeling.model_rows(*_split_and_horizon(spark, base, as_of, end), KEYS, ["date"], FEATURES, "lines")
 
 
 def scored_rows(spark: SparkSession, base: str, as_of=S.AS_OF, end=S.HORIZON_END, params: BoostParams = S.DAILY_PARAMS) -> DataFrame:
-    """Every training, holdout and horizon row with its model's prediction."""
-    rows = model_frame(spark, base, as_of, end)
-    return modeling.fit_and_score(rows, KEYS, ["date"], FEATURES, "label", params)
+    """Every holdout and horizon row with its model's prediction."""
+    return scoring.score(spark, base, "daily", *_split_and_horizon(spark, base, as_of, end), KEYS, ["date"], FEATURES, params)
 
 
 def _holdout(scored: DataFrame) -> DataFrame:
@@ -135,8 +138,7 @@ def backtest_daily_volume(spark: SparkSession, base: str, seed=S.BACKTEST_SEED,
     keys = ["whse", "equipment"]
     training = backtest_training_set(spark, base)
     split = sampling.stratified_split(training, keys, "lines", ["date"], seed)
-    rows = modeling.model_rows(split, None, keys, ["date"], FEATURES, "lines")
-    scored = modeling.fit_and_score(rows, keys, ["date"], FEATURES, "label", S.BACKTEST_PARAMS)
+    scored = scoring.score(spark, base, "backtest", split, None, keys, ["date"], FEATURES, S.BACKTEST_PARAMS)
     holdout = with_errors(scored.filter(F.col("role") == modeling.HOLDOUT_ROLE).select(
         "whse", "equipment", "date", F.col("label").cast("bigint").alias("actual"), "forecast"))
     out_dir = out_dir or sinks.output_dir(spark, sinks.dataset_tag(base), "backtest")
@@ -147,19 +149,14 @@ def backtest_daily_volume(spark: SparkSession, base: str, seed=S.BACKTEST_SEED,
     return holdout
 
 
-def daily_models(spark: SparkSession, base: str, as_of=S.MODEL_AS_OF, folder: str | None = None,
-                 params: BoostParams = S.DAILY_PARAMS) -> DataFrame:
-    """The saved model of every warehouse, trained on what was loaded before ``as_of``.
-
-    Trained and written to ``folder`` once; calls with the same training days,
-    from any session, read the table."""
+def daily_models(spark: SparkSession, base: str, as_of=S.MODEL_AS_OF, params: BoostParams = S.DAILY_PARAMS) -> DataFrame:
+    """The saved model of every warehouse, trained on what was loaded before ``as_of``."""
     day = F.lit(dt.date.fromisoformat(str(as_of)))
     known = read_table(spark, base, "shipped_lines").filter((F.col("loaded_at") < day) & (F.col("ship_date") < day))
     training = series.daily_training_set(cleaning.current_shipped_lines(known), read_table(spark, base, "workday_calendar"),
                                          read_table(spark, base, "outlier_dates"), as_of)
     rows = modeling.model_rows(sampling.stratified_split(training, KEYS, "lines", ["date"], S.DAILY_SEED), None, KEYS, ["date"], FEATURES, "lines")
-    fit = lambda: modeling.fit_models(rows, KEYS, ["date"], FEATURES, "label", params)
-    return sinks.kept(spark, folder or sinks.output_dir(spark, sinks.dataset_tag(base), "daily", "models"), rows, str(params), fit)
+    return scoring.saved_models(spark, base, "daily", rows, KEYS, ["date"], FEATURES, params)
 
 
 def forecast_with_models(models: DataFrame, calendar: DataFrame, start, end) -> DataFrame:

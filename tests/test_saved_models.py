@@ -29,6 +29,7 @@ def test_saved_trees_forecast_as_in_training(spark, data_dir, tmp_path, objectiv
     both = got.select("whse", "date", F.col("forecast").alias("saved")).join(want, ["whse", "date"])
     assert both.count() == got.count() == rows.filter("role != 0").count() > 0
     assert both.filter(F.abs(F.col("saved") - F.col("forecast")) > 1e-12 * F.abs("forecast")).count() == 0
+    assert modeling.predict(rows.withColumn("whse", F.lit(-9)), models, ["whse"], FEATURES).count() == 0
     alone = modeling.predict(rows.filter("role = 2").limit(1), models, ["whse"], FEATURES).first()
     assert alone.forecast == got.filter((F.col("whse") == alone.whse) & (F.col("date") == alone.date)).first().forecast
     m = models.filter("whse = -1").first()
@@ -36,18 +37,16 @@ def test_saved_trees_forecast_as_in_training(spark, data_dir, tmp_path, objectiv
 
 
 def test_daily_models_are_trained_once_and_ignore_later_loads(spark, data_dir, tmp_path):
-    base, late = os.path.join(data_dir, "sf0.01"), str(tmp_path / "late")
-    for name in ("workday_calendar", "outlier_dates"):
-        read_table(spark, base, name).write.parquet(f"{late}/{name}.parquet")
-    shipped = read_table(spark, base, "shipped_lines")
-    restated = shipped.limit(50).withColumns({"lines": F.lit(10**6).cast("long"), "loaded_at": F.lit(dt.datetime(2018, 7, 1)).cast(SCHEMAS["shipped_lines"]["loaded_at"].dataType)})
-    shipped.unionByName(restated).write.parquet(f"{late}/shipped_lines.parquet")
-    folder = str(tmp_path / "models")
-    models = daily.daily_models(spark, base, folder=folder)
-    again = daily.daily_models(spark, late, folder=folder)
-    assert models.inputFiles() == again.inputFiles()  # the same training days: read, not trained
-    other = daily.daily_models(spark, base, as_of="2018-06-01", folder=folder, params=BoostParams(max_rounds=5))
-    assert other.inputFiles() != models.inputFiles()
+    base = str(tmp_path / "tables")
+    for name in ("workday_calendar", "outlier_dates", "shipped_lines"):
+        read_table(spark, os.path.join(data_dir, "sf0.001"), name).write.parquet(f"{base}/{name}.parquet")
+    models = daily.daily_models(spark, base)
+    # a made-up later load that restates earlier days
+    late = read_table(spark, base, "shipped_lines").limit(50).withColumns({
+        "lines": F.lit(10**6).cast("long"), "loaded_at": F.lit(dt.datetime(2018, 7, 1)).cast(SCHEMAS["shipped_lines"]["loaded_at"].dataType)})
+    late.write.mode("append").parquet(f"{base}/shipped_lines.parquet")
+    assert daily.daily_models(spark, base).inputFiles() == models.inputFiles()  # read, not trained again
+    assert daily.daily_models(spark, base, as_of="2018-06-01").inputFiles() != models.inputFiles()
 
 
 def test_saved_models_stay_good_for_months(spark, data_dir):
