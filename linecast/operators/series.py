@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linecast.functions.columns import FEATURES, FIRST_HOUR, LAST_HOUR, clamp_hour, is_regular_day, occurred
@@ -168,6 +168,12 @@ def hourly_horizon(series_keys: DataFrame, calendar: DataFrame, hours: DataFrame
     )
 
 
+def with_ordinals(rows: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``ordinal``: the position of each row's day in its series' history, from 1."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("date")).cast("int")
+    return rows.join(history.select(*keys, "date", position.alias("ordinal")), [*keys, "date"])
+
+
 # ---------------------------------------------------------------- tiers
 
 def tier_daily_series(groups: DataFrame) -> DataFrame:

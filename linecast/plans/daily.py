@@ -130,21 +130,26 @@ def pooled_volume_forecast(spark: SparkSession, base: str, as_of=S.AS_OF, end=S.
     return out.select("whse", "date", "forecast")
 
 
+def backtest_scored(spark: SparkSession, base: str, seed=S.BACKTEST_SEED) -> DataFrame:
+    """Every holdout day per warehouse and equipment type with its model's prediction."""
+    keys = ["whse", "equipment"]
+    split = sampling.stratified_split(backtest_training_set(spark, base), keys, "lines", ["date"], seed)
+    return scoring.score(spark, base, "backtest", split, None, keys, ["date"], FEATURES, S.BACKTEST_PARAMS)
+
+
 def backtest_daily_volume(spark: SparkSession, base: str, seed=S.BACKTEST_SEED, out_dir: str | None = None,
                           run_date=S.AS_OF) -> DataFrame:
     """Backtest daily totals per warehouse and equipment type: every holdout
     day of a stratified split, scored by a boosted model.  The scored
     holdout is exported as CSV per warehouse, equipment and run date."""
     keys = ["whse", "equipment"]
-    training = backtest_training_set(spark, base)
-    split = sampling.stratified_split(training, keys, "lines", ["date"], seed)
-    scored = scoring.score(spark, base, "backtest", split, None, keys, ["date"], FEATURES, S.BACKTEST_PARAMS)
-    holdout = with_errors(scored.filter(F.col("role") == modeling.HOLDOUT_ROLE).select(
+    holdout = with_errors(backtest_scored(spark, base, seed).select(
         "whse", "equipment", "date", F.col("label").cast("bigint").alias("actual"), "forecast"))
     out_dir = out_dir or sinks.output_dir(spark, sinks.dataset_tag(base), "backtest")
     path = sinks.write_table(holdout, f"{out_dir}/scored")
     holdout = spark.read.parquet(path)
-    sinks.write_csv(holdout.withColumn("run_date", F.lit(dt.date.fromisoformat(str(run_date)))),
+    history = series.daily_equipment_series(read_table(spark, base, "loose_volume"))
+    sinks.write_csv(series.with_ordinals(holdout, history, keys).withColumn("run_date", F.lit(dt.date.fromisoformat(str(run_date)))),
                     f"{out_dir}/backtest_holdout", ["whse", "equipment", "run_date"], ["date"])
     return holdout
 

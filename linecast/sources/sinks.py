@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.linecast.outputDir"
+#: Quotes are doubled within quotes, and spaces belong to their field.
+CSV_FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def file_system(spark: SparkSession, path: str):
@@ -74,11 +76,13 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str], order_by: list[str], ordinal: str = "ordinal") -> str:
+def write_csv(df: DataFrame, path: str, partition_by: list[str], order_by: list[str], ordinal: str = "ordinal",
+              null: str = "") -> str:
     """Write ``df`` as CSV files with a header, one folder per ``partition_by``
     value, numbering rows 1, 2, ... by ``order_by`` within each folder and
-    writing them in that order.  Each call writes a new run folder under
-    ``path`` and returns it."""
+    writing them in that order.  Missing values are written as ``null``; a reader
+    cannot tell them from texts that say the same.  Each call writes a new run
+    folder under ``path`` and returns it."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     if ordinal not in df.columns:
         df = df.withColumn(ordinal, F.row_number().over(w).cast("int"))
@@ -87,7 +91,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str], order_by: list[
         df.repartition(*partition_by)
         .sortWithinPartitions(*partition_by, ordinal)
         .write.partitionBy(*partition_by)
-        .option("header", True)
+        .options(header=True, nullValue=null, **CSV_FORMAT)
         .mode("errorifexists")
         .csv(target)
     )
