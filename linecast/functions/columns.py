@@ -54,8 +54,3 @@ def error_columns(forecast: str = "forecast", actual: str = "actual") -> dict[st
 def run_label(prefix: str, *parts: Column) -> Column:
     """File-style run name such as ``forecast_ALL_100_2018-03-29``."""
     return F.concat_ws("_", F.lit(prefix), *[p.cast("string") for p in parts])
-
-
-def like_ignore_case(col: Column, pattern: str) -> Column:
-    """SQL LIKE with case ignored: ``%`` any run, ``_`` one character."""
-    return col.ilike(pattern)

@@ -33,28 +33,33 @@ def regular_workdays(calendar: DataFrame) -> DataFrame:
     return calendar.select(*CALENDAR_COLUMNS).filter(is_regular_day())
 
 
-def _holiday_rules(d):
-    """(is_other_holiday, is_christmas) for a date column.
-
-    Holidays: January 1, the last Monday of May, July 4, the first Monday of
-    September, the fourth Thursday of November and the Friday after it, and
-    December 25.  They are not moved off weekends.
-    """
-    m, day, dow = F.month(d), F.dayofmonth(d), F.dayofweek(d)  # dow: Sunday = 1
-    other = (
-        ((m == 1) & (day == 1))
-        | ((m == 5) & (dow == 2) & (day >= 25))
-        | ((m == 7) & (day == 4))
-        | ((m == 9) & (dow == 2) & (day <= 7))
-        | ((m == 11) & (dow == 5) & day.between(22, 28))
-        | ((m == 11) & (dow == 6) & day.between(23, 29))
-    )
-    christmas = (m == 12) & (day == 25)
-    return other, christmas
-
-
-def build_workday_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Generate the working-day calendar from its rule for ``start``..``end``.
+#: Holiday rules: month, then either a day of the month, or the n-th such weekday (Sunday = 1; -1: the last), and days after it.
+HOLIDAY_RULES = [
+    (1, 1, None, None, 0),
+    (5, None, 2, -1, 0),
+    (7, 4, None, None, 0),
+    (9, None, 2, 1, 0),
+    (11, None, 5, 4, 0),
+    (11, None, 5, 4, 1),
+    (12, 25, None, None, 0),
+]
+RULE_COLUMNS = "month int, month_day int, weekday int, nth int, plus_days int"
+
+
+def holidays_by_rule(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The dates that a table of rules (see ``RULE_COLUMNS``) gives in each year."""
+    years = rules.select("*", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
+    first = F.make_date("year", "month", F.lit(1))
+    last = F.last_day(first)
+    from_start = F.date_add(first, (F.pmod(F.col("weekday") - F.dayofweek(first), F.lit(7)) + 7 * (F.col("nth") - 1)).cast("int"))
+    from_end = F.date_sub(last, (F.pmod(F.dayofweek(last) - F.col("weekday"), F.lit(7)) - 7 * (F.col("nth") + 1)).cast("int"))
+    day = F.when(F.col("month_day").isNotNull(), F.make_date("year", "month", "month_day")).when(F.col("nth") > 0, from_start).otherwise(from_end)
+    return years.select(F.date_add(day, F.col("plus_days")).alias("date")).distinct()
+
+
+def build_workday_calendar(spark: SparkSession, start: str | dt.date, end: str | dt.date, holidays: DataFrame | None = None) -> DataFrame:
+    """Generate the working-day calendar of ``start``..``end`` around the dates in ``holidays``
+    (default: those of ``HOLIDAY_RULES``).  Repeated dates change nothing.
 
     * ``workday``: ordinal of the working day within its month;
     * ``month_week``: week of month of that week's Wednesday,
@@ -69,11 +74,15 @@ def build_workday_calendar(spark: SparkSession, start: str | dt.date, end: str |
     """
     start = dt.date.fromisoformat(str(start))
     end = dt.date.fromisoformat(str(end))
-    pad = dt.timedelta(days=21)  # neighbours of the first and last working day
+    pad = dt.timedelta(days=60)  # neighbours of the first and last working day
+    if holidays is None:
+        holidays = holidays_by_rule(spark.createDataFrame(HOLIDAY_RULES, RULE_COLUMNS), (start - pad).year, (end + pad).year)
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start - pad), F.lit(end + pad))).alias("date")
-    )
-    other, christmas = _holiday_rules(F.col("date"))
+    ).join(holidays.select("date").distinct().withColumn("holiday", F.lit(True)), "date", "left")
+    holiday = F.coalesce("holiday", F.lit(False))
+    december_25 = (F.month("date") == 12) & (F.dayofmonth("date") == 25)
+    other, christmas = holiday & ~december_25, holiday & december_25
     by_date = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = days.select(
         "date",

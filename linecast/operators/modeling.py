@@ -24,6 +24,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,7 +77,9 @@ def _by_model(data: DataFrame, keys: list[str], order: list[str], partitions: in
     """
     n = _model_partitions(data, partitions)
     bucketed = data.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
-    return bucketed.repartition(n, "_bucket").sortWithinPartitions(*keys, *order)
+    rows = bucketed.repartition(n, "_bucket").sortWithinPartitions(*keys, *order)
+    vectors = [f.name for f in data.schema.fields if isinstance(f.dataType, VectorUDT)]
+    return rows.withColumns({c: vector_to_array(c) for c in vectors})  # they stay sparse until here
 
 
 def _model_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
@@ -112,7 +116,7 @@ def _model_chunks(batches, keys):
 def _fit_chunk(pdf, keys, features, label, params, keep_trees=False):
     starts = _model_starts(pdf, keys)
     model = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(pdf))))
-    X = pdf[features].astype("float64").to_numpy()
+    X = np.stack(pdf[features[0]]) if pdf[features[0]].dtype == object else pdf[features].astype("float64").to_numpy()
     y = pdf[label].astype("float64").fillna(0.0).to_numpy()
     role = pdf["role"].to_numpy().astype(np.int64)
     firsts = pdf.iloc[starts]
@@ -124,7 +128,8 @@ def _fit_chunk(pdf, keys, features, label, params, keep_trees=False):
 def fit_and_score(rows: DataFrame, keys: list[str], order: list[str], features: list[str], label: str,
                   params: BoostParams, partitions: int | None = None) -> DataFrame:
     """Per-row predictions at each model's best round: the input's key,
-    order, role and label columns plus ``forecast``."""
+    order, role and label columns plus ``forecast``.  ``features`` are numeric
+    columns, or one vector column (see :mod:`formula`)."""
     keep = list(dict.fromkeys([*keys, *order, "role", label]))
     extra = [c for c in PARAM_COLUMNS if c in rows.columns]
     fields = {f.name: f for f in rows.schema.fields}

@@ -183,18 +183,30 @@ def forecast_from_saved_models(spark: SparkSession, base: str, as_of=S.MODEL_AS_
         "whse", "date", "history_days", "forecast", "actual", "error_rate_abs")
 
 
-def _history_by_run(shipped: DataFrame, first_run, last_run) -> DataFrame:
-    """The values each monthly run knew: per ``run_date``, warehouse and earlier shipping
-    day the lines of the latest load before that run.
+def history_by_run(shipped: DataFrame, runs: DataFrame) -> DataFrame:
+    """The values each run knew: per ``run_date``, warehouse and earlier shipping day the
+    lines of the latest load before that run.  ``runs`` holds an array of run dates
+    per warehouse.
 
     A load counts from the day after it to the next load of the same day, so each
     load is copied only to the runs that saw it."""
     loads = shipped.select("whse", "ship_date", "loaded_at", "lines").distinct()
     following = F.lead("loaded_at").over(Window.partitionBy("whse", "ship_date").orderBy("loaded_at"))
-    first, last = (F.lit(dt.date.fromisoformat(str(d))) for d in (first_run, last_run))
-    runs = F.filter(F.sequence(first, last, F.expr("interval 1 month")), lambda run: (run > F.col("ship_date")) & (
+    seen = F.filter("runs", lambda run: (run > F.col("ship_date")) & (
         run.cast("timestamp") > F.col("loaded_at")) & (F.col("next_load").isNull() | (run.cast("timestamp") <= F.col("next_load"))))
-    return loads.withColumn("next_load", following).select(F.explode(runs).alias("run_date"), "whse", F.col("ship_date").alias("date"), "lines")
+    return loads.withColumn("next_load", following).join(runs, "whse").select(
+        F.explode(seen).alias("run_date"), "whse", F.col("ship_date").alias("date"), "lines")
+
+
+def _monthly_runs(shipped: DataFrame, first_run, last_run) -> DataFrame:
+    first, last = (F.lit(dt.date.fromisoformat(str(d))) for d in (first_run, last_run))
+    return shipped.select("whse").distinct().withColumn("runs", F.sequence(first, last, F.expr("interval 1 month")))
+
+
+def training_by_run(known: DataFrame, calendar: DataFrame, outliers: DataFrame) -> DataFrame:
+    """The training days of every run among the values that it knew."""
+    listed = outliers.select("whse", F.col("outlier_date").alias("date"))
+    return series.with_calendar(series.exclude(known.filter("lines is not null"), listed, ["whse", "date"]), calendar)
 
 
 def forecast_daily_shipped_multi_run(spark: SparkSession, base: str, first_run=S.FIRST_RUN, last_run=S.LAST_RUN,
@@ -206,9 +218,8 @@ def forecast_daily_shipped_multi_run(spark: SparkSession, base: str, first_run=S
     scored forecasts, to show drift."""
     keys = ["run_date", "whse"]
     shipped, calendar = read_table(spark, base, "shipped_lines"), read_table(spark, base, "workday_calendar")
-    known = _history_by_run(shipped, first_run, last_run).filter("lines is not null")
-    listed = read_table(spark, base, "outlier_dates").select("whse", F.col("outlier_date").alias("date"))
-    training = sinks.publish(series.with_calendar(series.exclude(known, listed, ["whse", "date"]), calendar), "daily/run_history", base)
+    known = history_by_run(shipped, _monthly_runs(shipped, first_run, last_run))
+    training = sinks.publish(training_by_run(known, calendar, read_table(spark, base, "outlier_dates")), "daily/run_history", base)
     history = training.groupBy(*keys).agg(F.count(F.lit(1)).alias("history_days"))
     split = sampling.stratified_split(training, keys, "lines", ["date"], S.DAILY_SEED, run_keys=("run_date",))
     week = history.select(*keys, F.explode(F.sequence("run_date", F.date_add("run_date", 7))).alias("date"))

@@ -39,6 +39,16 @@ def audit_workday_calendar(spark: SparkSession, base: str, start=S.CALENDAR_STAR
     return cal_ops.audit_calendar(_t(spark, base, "workday_calendar"), expected)
 
 
+def calendar_from_holidays(spark: SparkSession, base: str, start=S.CALENDAR_START, end=S.CALENDAR_END) -> DataFrame:
+    """The working-day calendar that follows from a table of holidays: the usual ones, and
+    every excluded date."""
+    rules = spark.createDataFrame(cal_ops.HOLIDAY_RULES, cal_ops.RULE_COLUMNS)
+    # a year more at either end: holidays just outside count for the flags
+    usual = cal_ops.holidays_by_rule(rules, int(str(start)[:4]) - 1, int(str(end)[:4]) + 1)
+    excluded = _t(spark, base, "excluded_dates").select(F.col("exclude_date").alias("date"))
+    return cal_ops.build_workday_calendar(spark, start, end, usual.unionByName(excluded))
+
+
 # ------------------------------------------------------------ cleaning
 
 def current_shipped_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -101,6 +101,11 @@ expected AS (
     before_holiday, after_holiday, before_christmas, after_christmas
   FROM flags WHERE date BETWEEN DATE '2014-01-01' AND DATE '2019-12-31')"""
 
+_OTHER = "AND 29) AS other"
+CALENDAR_FROM_HOLIDAYS = "WITH " + _RULE_CALENDAR.strip().replace(
+    _OTHER, _OTHER.replace(" AS", " OR (date IN (SELECT exclude_date FROM excluded_dates) AND NOT (m = 12 AND dd = 25)) AS")
+) + " SELECT * FROM expected"
+
 _AUDIT_UNION = "\n  UNION ALL\n  ".join(
     f"SELECT s.date, '{f}' AS feature, CAST(s.{f} AS VARCHAR) AS stored, CAST(e.{f} AS VARCHAR) AS expected "
     f"FROM workday_calendar s JOIN expected e USING (date) WHERE s.{f} IS DISTINCT FROM e.{f}"

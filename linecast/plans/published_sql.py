@@ -81,3 +81,20 @@ FROM bands b JOIN actuals a ON a.whse = b.whse AND a.tier = b.tier AND a.date =
 WHERE b.lower IS NOT NULL AND b.upper IS NOT NULL
 GROUP BY b.whse, b.tier
 """
+
+CALIBRATED_TIER_BANDS = f"""
+WITH {_BANDS.strip()},
+{_ACTUALS.strip()},
+errors AS (
+  SELECT b.whse, b.tier, b.date, abs(b.mean - a.actual) AS error
+  FROM bands b JOIN actuals a ON a.whse = b.whse AND a.tier = b.tier AND a.date = b.date WHERE a.actual IS NOT NULL),
+past AS (
+  SELECT m.whse, m.tier, m.month, e.error, count(*) OVER (PARTITION BY m.whse, m.tier, m.month) AS n,
+         count(*) OVER (PARTITION BY m.whse, m.tier, m.month ORDER BY e.error) AS upto
+  FROM (SELECT DISTINCT whse, tier, date_trunc('month', date) AS month FROM bands) m
+  JOIN errors e ON e.whse = m.whse AND e.tier = m.tier AND e.date < m.month),
+widths AS (SELECT whse, tier, month, max(n) AS n, min(error) FILTER (upto * 10 >= n * 9) AS half_width FROM past GROUP BY ALL)
+SELECT b.whse, b.tier, b.date, b.mean, coalesce(w.n, 0) AS past_days, w.half_width,
+       b.mean - w.half_width AS lower, b.mean + w.half_width AS upper
+FROM bands b LEFT JOIN widths w ON w.whse = b.whse AND w.tier = b.tier AND w.month = date_trunc('month', b.date)
+"""

@@ -14,6 +14,7 @@ HORIZON_END = "2018-10-08"
 MODEL_AS_OF = "2018-07-01"
 # Outlier detection looks at history up to and including this day.
 HISTORY_END = "2018-09-30"
+HISTORY_START = "2015-01-01"
 # First and last monthly run of the daily forecast's backtest.
 FIRST_RUN, LAST_RUN = "2015-02-01", "2018-09-01"
 # The gain from refreshed outlier lists is measured on cells from this day on.

@@ -96,7 +96,8 @@ def test_a_run_knows_only_earlier_loads(spark):
     at = dt.datetime
     loads = [(1, dt.date(2018, 1, 5), 10, at(2018, 1, 6)), (1, dt.date(2018, 1, 5), 12, at(2018, 2, 10)),
              (1, dt.date(2018, 1, 5), 12, at(2018, 2, 10)), (1, dt.date(2018, 2, 1), 20, at(2018, 2, 2)), (1, dt.date(2018, 2, 7), None, at(2018, 3, 1))]
-    known = daily._history_by_run(spark.createDataFrame(loads, SCHEMAS["shipped_lines"]), "2018-01-01", "2018-04-01").collect()
+    shipped = spark.createDataFrame(loads, SCHEMAS["shipped_lines"])
+    known = daily.history_by_run(shipped, daily._monthly_runs(shipped, "2018-01-01", "2018-04-01")).collect()
     assert sorted((r.run_date.month, r.date.isoformat(), r.lines or 0) for r in known) == [
         (2, "2018-01-05", 10), (3, "2018-01-05", 12), (3, "2018-02-01", 20), (4, "2018-01-05", 12), (4, "2018-02-01", 20), (4, "2018-02-07", 0)]
 
