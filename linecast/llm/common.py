@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import uuid
 from collections.abc import Callable
 
@@ -14,6 +13,8 @@ from linecast.sources.sinks import checkpoint_dir
 #: Characters that separate words: space and the control characters tab to carriage return.
 SPACE = r"\x20\x09-\x0D"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
+#: Spark's setting that deletes a query's shuffle files at its end.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,18 +36,23 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as a new table in the shared checkpoint folder and read it back.
 
     Later steps start from that table, so a lost executor never repeats the
-    work before it, and a result used twice is computed once.  Spark deletes the
-    shuffle files of a finished step when its driver collects garbage, so that is
-    asked for here; else they pile up over a job of many steps.
+    work before it, and a result used twice is computed once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/corpus/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    schema = df.schema
-    del df
-    gc.collect()  # else Python keeps the plan, and with it the shuffle, alive
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(schema).parquet(path)
+    _write(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _write(df: DataFrame, path: str) -> None:
+    """Write a table and delete the shuffle files behind it, which else pile up over a job of many steps."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, None)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(FREE_SHUFFLES) if before is None else conf.set(FREE_SHUFFLES, before)
 
 
 class ReplacedTables:
@@ -63,7 +69,7 @@ class ReplacedTables:
     def store(self, df: DataFrame) -> DataFrame:
         """Write and reread ``df``, then remove the table that the last call wrote."""
         before, self._folder = self._folder, f"{checkpoint_dir(self._spark)}/corpus/{uuid.uuid4().hex}"
-        df.write.parquet(self._folder)
+        _write(df, self._folder)
         if before:
             path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
             path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
