@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to sharded training text.
 
-Every stage takes the documents that the stage before it kept, and its result is
-written before the next one starts.
+Every stage takes the documents that the stage before it kept.  Its result is
+written before the next one starts, and takes the place of the one before.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linecast.llm import decontamination, mixing, ngram_join, quality_rules, sharding
-from linecast.llm.common import read_table, stored
+from linecast.llm.common import ReplacedTables, read_table
 
 SHARDS = 8
 
@@ -51,6 +51,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
+    results = ReplacedTables(spark)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
