@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecast.llm.common import read_table, stored
+from linecast.llm.common import ReplacedTables, read_table, stored
 from linecast.llm.components import components
 from linecast.llm.wordhash import MULTIPLIERS, chunks, hashed_words, mixed, run_hashes
 
@@ -102,8 +102,8 @@ def _can_reach(m: Column, m_left: Column, n: Column, n_left: Column) -> Column:
     return _close_in_size(m, n) & ((100 + SIMILAR) * F.least(m_left, n_left) >= SIMILAR * (m + n))
 
 
-def _candidates(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Full sets of the documents that may have a partner: one per distinct set."""
+def _candidates(sketches: DataFrame) -> DataFrame:
+    """The ids of the documents that may have a partner: one per distinct set."""
     one = sketches.filter("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc"))
     entries = sketches.select("doc_id", F.explode("part").alias("shingle"))
     alone = entries.groupBy("shingle").agg(F.min("doc_id").alias("doc"), F.max("doc_id").alias("last")).filter("doc = last").groupBy("doc").agg(
@@ -111,8 +111,7 @@ def _candidates(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     least_partner = F.ceil(F.col("n") * SIMILAR / 100)
     needed = F.ceil(least_partner * EXTRA / 100)
     looked_at = F.col("n") - least_partner + F.ceil(F.col("n") * EXTRA / 100)
-    maybe = stored(one.join(alone, "doc", "left").filter(looked_at - F.coalesce("own", F.lit(0)) >= needed).select(F.col("doc").alias("doc_id")))
-    return docs.select("doc_id", "text").join(maybe, "doc_id", "left_semi").mapInPandas(_full_sets, "doc long, shingles array<long>")
+    return one.join(alone, "doc", "left").filter(looked_at - F.coalesce("own", F.lit(0)) >= needed).select(F.col("doc").alias("doc_id"))
 
 
 def _short_lists(sets: DataFrame) -> DataFrame:
@@ -138,9 +137,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     looked at.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(texts.mapInPandas(_sketches, "doc_id long, n int, set_id long, part array<long>"))
+    tables = ReplacedTables(docs.sparkSession)
+    sketches = tables.store(texts.mapInPandas(_sketches, "doc_id long, n int, set_id long, part array<long>"))
+    maybe = stored(_candidates(sketches.filter("doc_id is not null")))
+    sketches = tables.store(sketches.drop("part"))  # the parts are most of the table
     known = sketches.filter("doc_id is not null")
-    sets = stored(_candidates(texts, known))
+    sets = stored(texts.join(maybe, "doc_id", "left_semi").mapInPandas(_full_sets, "doc long, shingles array<long>"))
     short = stored(_short_lists(sets))
     sizes = sets.select(F.col("doc").alias("leader"), F.size("shingles").alias("m"))
     first = short.filter("doc <> leader").select(F.col("doc").alias("a"), "n", "leader").distinct().join(sizes, "leader").filter(
