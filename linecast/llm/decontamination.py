@@ -21,13 +21,20 @@ SHINGLE, SIMILARITY = 5, 0.75
 #: Window length in words, and the shortest item it serves: wherever that lies, a whole window remains when its first
 #: or last word is changed.  Items under seven words are ordinary phrases and never match.
 WINDOWS = {8: 16, 4: 7}
+#: Scripts without spaces between words: South-East Asian ones, kana and Chinese characters.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 #: Hash slots that stand for the documents with hits.
 SLOTS = 262_144
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-case letter and digit runs, so that case, symbols and line ends do not hide a passage."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case letter and digit runs, so that case, symbols and line ends do not hide a passage.
+
+    In scripts without spaces between words, every character counts as a word.
+    """
+    text = F.coalesce(text, F.lit(""))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def with_simhash(rows: DataFrame, hashes: str, start: Column, length: int, name: str = "print") -> DataFrame:

@@ -1,10 +1,15 @@
 """Personal data: patterns first, then terms that give a protected value away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and check
-rules.  These values are the protected entities.  The other words of their
-documents are measured over the whole corpus: a term whose pointwise mutual information with an entity
-comes close to the entity's own information content reveals it even after the
-entity is masked, and is masked too, wherever it stands in a document with the entity.
+rules, passwords and keys by the name they are assigned to.  These values are the
+protected entities.  The other words of their documents are measured over the
+whole corpus: a term whose pointwise mutual information with an entity comes close
+to the entity's own information content reveals it even after the entity is masked,
+and is masked too, wherever it stands in a document with the entity.
+
+Most values occur once, which says nothing about their terms.  So all values of a
+kind also count as one entity, whose terms are the labels: the words right before
+its values.
 """
 
 from __future__ import annotations
@@ -26,9 +31,18 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: Names that passwords and keys are assigned to, and what stands between a name and its value.
+SECRET_NAMES = "token|secret|password|passwd|pwd|credentials?|(?:api|access|private|auth)[_-]?key"
+_ASSIGNED = rf"""(?:{SECRET_NAMES})["']?\x20{{0,2}}[:=]"""
+#: A secret has eight characters or more, a digit among them.
+SECRET = rf"""(?i)(?<={_ASSIGNED}\x20{{0,2}}["']?)(?=[A-Z+/=_.~-]*+[0-9])[A-Z0-9+/=_.~-]{{8,}}+"""
+#: Spans that the method adds, in their order after ``KINDS``.
+ADDED = ("secret", "term")
 TERM = r"\p{L}[\p{L}'-]*+"
 #: Different texts in which a term must stand with an entity, and the share of the entity's information it must carry.
 SUPPORT, DISCLOSURE = 3, 0.95
+#: The last word before a value, at most six other characters away; words over 60 letters are no labels.
+LABEL, LABEL_REACH = r"(?<![\p{L}'-])(\p{L}[\p{L}'-]{0,59}+)[^\p{L}]{0,6}$", 80
 #: Hash slots that stand for the entities and terms, or the documents, that a later step looks at.
 SLOTS = 65_536
 
@@ -75,13 +89,16 @@ def _located(text: Column, pattern: str, wanted: Callable[[Column], Column] | No
     return let(parts, walk)
 
 
-def _of_kind(text: Column, kind: str) -> Column:
-    kept = F.filter(_located(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"]))
-    return F.transform(kept, lambda m: F.struct(
-        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"),
+def _spans(matches: Column, kind: str) -> Column:
+    return F.transform(matches, lambda m: F.struct(
+        m["start"].alias("start"), F.lit((KINDS + ADDED).index(kind)).alias("rank"), F.lit(kind).alias("kind"),
         m["end"].alias("end"), m["value"].alias("value"))).cast(SPANS)
 
 
+def _of_kind(text: Column, kind: str) -> Column:
+    return _spans(F.filter(_located(text, PATTERNS[kind]), lambda m: _valid(kind, m["value"])), kind)
+
+
 def find_patterns(text: Column) -> Column:
     """Spans ``(start, rank, kind, end, value)`` of one text by start, then by order of
     ``KINDS``; positions count code points and ``end`` is exclusive."""
@@ -91,6 +108,18 @@ def find_patterns(text: Column) -> Column:
     return F.sort_array(F.concat(*[F.when(needs[k], _of_kind(text, k)).otherwise(F.array().cast(SPANS)) for k in KINDS]))
 
 
+def find_secrets(text: Column) -> Column:
+    """Spans of the values that a text assigns to a password, key or token."""
+    text = F.coalesce(text, F.lit(""))
+    return F.when(text.rlike(rf"(?i)[:=](?<={_ASSIGNED})"), _spans(_located(text, SECRET), "secret")).otherwise(F.array().cast(SPANS))
+
+
+def _label(text: Column, span: Column) -> Column:
+    """The lower-case word right before a span, or an empty string."""
+    start = F.greatest(F.lit(0), span["start"] - LABEL_REACH)
+    return F.lower(F.regexp_extract(F.substring(text, start + 1, span["start"] - start), LABEL, 1))
+
+
 def written(spans: Column) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -113,18 +142,18 @@ def _terms(text: Column) -> Column:
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs ``(entity, term)`` in which the term reveals the entity.
 
-    ``found`` holds one row per document and entity: ``text_hash``, ``entity`` and
-    ``terms``, the document's other words.  Probabilities are shares of documents.  With
+    ``found`` holds one row per document and entity: ``entity``, ``terms`` that stand
+    with it, and ``witness``, equal for rows that are copies.  Probabilities are shares of documents.  With
     ``PMI(e, t) = log(N n(e, t) / (n(e) n(t)))`` and information content
     ``IC(e) = log(N / n(e))``, a term reveals an entity when ``PMI >= DISCLOSURE * IC``.
     """
-    # An entity in fewer texts than SUPPORT has no term in enough of them.
-    entities = stored(found.groupBy("entity", "text_hash").agg(F.count("*").alias("docs")).groupBy("entity").agg(
-        F.sum("docs").alias("with_entity"), F.count("*").alias("texts")).filter(F.col("texts") >= SUPPORT).drop("texts"))
+    # An entity with fewer witnesses than SUPPORT has no term in enough of them.
+    entities = stored(found.groupBy("entity", "witness").agg(F.count("*").alias("docs")).groupBy("entity").agg(
+        F.sum("docs").alias("with_entity"), F.count("*").alias("witnesses")).filter(F.col("witnesses") >= SUPPORT).drop("witnesses"))
     # Copies of a text meet before their terms are listed.
-    by_text = _among(found, entities, "entity").groupBy("entity", "text_hash").agg(F.count("*").alias("docs"), F.first("terms").alias("terms"))
+    by_text = _among(found, entities, "entity").groupBy("entity", "witness").agg(F.count("*").alias("docs"), F.first("terms").alias("terms"))
     pairs = stored(by_text.select("entity", "docs", F.explode("terms").alias("term")).groupBy("entity", "term").agg(
-        F.sum("docs").alias("together"), F.count("*").alias("texts")).filter(F.col("texts") >= SUPPORT))
+        F.sum("docs").alias("together"), F.count("*").alias("witnesses")).filter(F.col("witnesses") >= SUPPORT))
     counted = _among(docs.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, "term").groupBy("term").agg(F.count("*").alias("with_term"))
     total = docs.agg(F.count("*").alias("all"))
     rated = pairs.join(counted, "term").join(entities, "entity").join(F.broadcast(total))
@@ -133,30 +162,47 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     return rated.filter((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
 
 
+def _by_kind(found: DataFrame) -> DataFrame:
+    """One row per document and kind of value, with the labels of its values.
+
+    Near copies repeat a value under the same labels, so they are one witness.
+    """
+    kinds = F.array_distinct(F.transform("labels", lambda x: x["kind"]))
+    rows = found.select("doc_id", "text_hash", "labels", F.explode(kinds).alias("kind"))
+    own = rows.withColumn("labels", F.filter("labels", lambda x: x["kind"] == F.col("kind")))
+    terms = F.array_sort(F.array_remove(F.array_distinct(F.transform("labels", lambda x: x["label"])), ""))
+    first = F.array_min(F.transform("labels", lambda x: x["value"]))
+    return own.select("doc_id", "text_hash", F.xxhash64(first, terms).alias("witness"), terms.alias("terms"),
+                      F.concat(F.lit("any "), F.col("kind")).alias("entity"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``base`` (pattern spans) and ``spans`` (those and every place
-    of the revealing terms, as kind ``term``) of every row.
+    """``doc_id``, ``text_hash``, ``base`` (pattern spans) and ``spans`` (those, secrets, and every
+    place of the revealing terms, as kind ``term``) of every row.
 
     A null text counts as empty and has no spans.  Repeated rows get equal
     results.  An empty table gives an empty result.  Other columns are not
     looked at.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    other_words = _terms(masked(F.col("text"), F.col("base"), lambda kind: F.lit(" ")))
-    found = stored(texts.withColumn("base", find_patterns(F.col("text"))).select(
-        "doc_id", "text_hash", "base", F.when(F.size("base") > 0, other_words).alias("terms")))
-    entities = found.select("doc_id", "text_hash", "terms", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity"))
+    other_words = _terms(masked(F.col("text"), F.col("known"), lambda kind: F.lit(" ")))
+    labels = F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), F.lower(s["value"]).alias("value"), _label(F.col("text"), s).alias("label")))
+    spotted = texts.withColumn("base", find_patterns(F.col("text"))).withColumn("known", F.sort_array(F.concat("base", find_secrets(F.col("text")))))
+    found = stored(spotted.select("doc_id", "text_hash", "base", "known", F.when(F.size("known") > 0, other_words).alias("terms"),
+                                  F.when(F.size("known") > 0, labels).alias("labels")))
+    values = found.select("doc_id", "text_hash", F.col("text_hash").alias("witness"), "terms",
+                          F.explode(F.array_distinct(F.transform("known", lambda s: F.lower(s["value"])))).alias("entity"))
+    entities = values.unionByName(_by_kind(found))
     telling = stored(revealing_terms(entities, docs))
     hidden = stored(entities.join(telling, "entity").filter(F.array_contains("terms", F.col("term")))
                     .groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("hidden")))
     names = hidden.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "hidden")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     places = _located(F.col("text"), TERM, lambda w: F.array_contains("hidden", F.lower(w)))
-    extra = _among(texts, hidden, "doc_id", "text_hash").distinct().join(names, same).select("id", "hash", F.transform(places, lambda w: F.struct(
-        w["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), w["end"].alias("end"), F.lower(w["value"]).alias("value"))).cast(SPANS).alias("extra"))
-    outside = F.filter("extra", lambda w: ~F.exists("base", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    return found.join(extra, same, "left").select("doc_id", "text_hash", "base", F.when(F.col("extra").isNull(), F.col("base")).otherwise(
-        F.sort_array(F.concat("base", outside))).alias("spans"))
+    extra = _among(texts, hidden, "doc_id", "text_hash").distinct().join(names, same).select("id", "hash", _spans(places, "term").alias("extra"))
+    outside = F.filter("extra", lambda w: ~F.exists("known", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return found.join(extra, same, "left").select("doc_id", "text_hash", "base", F.when(F.col("extra").isNull(), F.col("known")).otherwise(
+        F.sort_array(F.concat("known", outside))).alias("spans"))
 
 
 def _in_brackets(kind: Column) -> Column:
@@ -183,7 +229,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where personal data lies in every document, with counts by kind."""
+    """Where personal data lies in every document, with counts by kind and of all spans."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, KINDS), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))

@@ -76,6 +76,15 @@ def test_short_items_with_a_changed_end_are_found_at_every_place(spark):
     assert {r.doc_id for r in decontamination.find_items(frame(spark, texts), items).collect()} == set(range(16))
 
 
+def test_items_without_spaces_between_words_are_found(spark):
+    rng = random.Random(5)
+    signs = lambda n: "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n))
+    item = signs(30)
+    docs = frame(spark, [f"{signs(45)}{item}\u3002{signs(20)}", signs(90), f"{signs(3)} {item[:12]}\uff0c{item[12:]}", item[:10]])
+    items = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert sorted((r.doc_id, r.start_word) for r in decontamination.find_items(docs, items).collect()) == [(0, 45), (2, 3)]
+
+
 def test_passages_align_changed_words(spark, odd):
     other = prose(9, 40) + " " + changed(" ".join(BASE.split()[20:120]), 30) + " " + prose(10, 40)
     found = passages.repeated_passages(frame(spark, [BASE, other, prose(11, 300)])).collect()
@@ -179,6 +188,15 @@ def test_personal_data_is_masked(spark, odd):
     assert privacy.find_personal_data(odd).count() == 11
 
 
+def test_secrets_and_their_labels_are_masked(spark):
+    # The keys and passwords are made up for this test.  Each occurs once, always after the same name.
+    keys = [f"{prose(i, 20)} token = \"{i}f33e61083db5dbdf4bd23\" {prose(i + 50, 20)}" for i in range(5)]
+    others = [f"{prose(i, 20)} a word" for i in range(100, 130)] + ["password: required, pwd=short1, 'api_key': 'ab-12345678'!"]
+    found = [r.text for r in privacy.sanitise(frame(spark, keys + others)).orderBy("doc_id").collect()]
+    assert found[:5] == [f"{prose(i, 20)} [TERM] = \"[SECRET]\" {prose(i + 50, 20)}" for i in range(5)]
+    assert found[5:] == others[:-1] + ["password: required, pwd=short1, 'api_key': '[SECRET]'!"]
+
+
 def test_terms_that_give_a_person_away(spark):
     # Made-up address and nickname: the nickname only ever stands near the address.
     near = [f"{prose(i, 20)} zorblax wrote from z@mail.example.com {prose(i + 50, 20)}" for i in range(5)]
