@@ -23,6 +23,8 @@ SHINGLE, SIMILARITY = 5, 0.75
 WINDOWS = {8: 16, 4: 7}
 #: Scripts without spaces between words: South-East Asian ones, kana and Chinese characters.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+#: One range around them all, which is quicker to rule out.
+MAY_BE_UNSPACED = r"[\u0E00-\x{3FFFF}]"
 #: Hash slots that stand for the documents with hits.
 SLOTS = 262_144
 
@@ -33,7 +35,7 @@ def plain_words(text: Column) -> Column:
     In scripts without spaces between words, every character counts as a word.
     """
     text = F.coalesce(text, F.lit(""))
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    spaced = F.when(text.rlike(MAY_BE_UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
     return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
