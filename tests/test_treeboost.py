@@ -2,10 +2,12 @@
 same tree rule, and against the worked examples."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linecast.operators import modeling, treeboost
 from linecast.operators.treeboost import HOLDOUT, SCORE, TRAIN, BoostParams, boost, boost_many
 
 
@@ -161,3 +163,24 @@ def test_kept_trees_give_the_predictions(objective):
                 total += t.number[node]
             assert want == (total if objective == "squared" else 1 / (1 + np.exp(-total)))
         assert len(t.root) == (res.best_round if m < 3 else 0)
+
+
+def test_fits_of_the_same_rows_share_the_memory_limit():
+    """Twenty fits per series must not hold twenty times the rows at once."""
+    batches = [pd.DataFrame({"series": np.repeat(np.arange(k, k + 40), 300)}) for k in range(0, 400, 40)]
+    chunks = list(modeling._model_chunks(iter(batches), ["series"], fits=20))
+    assert max(len(c) for c in chunks) * 20 <= modeling.ROWS_PER_CHUNK
+    assert np.array_equal(pd.concat(chunks).series, pd.concat(batches).series)
+
+
+@pytest.mark.parametrize("joint_values", [1, 12, 1000])
+def test_sums_by_joint_values_equal_sums_by_feature(monkeypatch, joint_values):
+    monkeypatch.setattr(treeboost, "JOINT_VALUES", joint_values)
+    rng = np.random.default_rng(5)
+    X = rng.integers(0, [7, 3, 40, 2], (300, 4)).astype(float)
+    node, weights = rng.integers(0, 3, 300), rng.random(300)
+    values, feature_of, groups = treeboost._bins(X, np.ones(300, dtype=bool))
+    [sums] = treeboost._below(groups, np.arange(300), node, 3, weights)
+    for k in range(3):
+        for b, (value, f) in enumerate(zip(values, feature_of)):
+            assert sums[k, b] == pytest.approx(weights[(node == k) & (X[:, f] <= value)].sum())
