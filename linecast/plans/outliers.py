@@ -94,7 +94,9 @@ def approx_item_demand_days(spark: SparkSession, base: str, rsd: float = 0.01) -
     demand = read_table(spark, base, "case_demand").filter(F.col("item").isNotNull())
     # One row per demand line first: next to a distinct count, each line would carry a sketch of its own.
     lines = demand.groupBy("item", "demand_id", "avail_date").agg(F.count(F.lit(1)).alias("loads"))
-    return lines.groupBy("item").agg(
-        F.count(F.lit(1)).alias("exact_lines"),
+    days = lines.groupBy("item", "avail_date").agg(F.count(F.lit(1)).alias("lines"))
+    # All days of an item meet before they are sketched, so a task holds the sketches of its own items only.
+    return days.repartition("item").groupBy("item").agg(
+        F.sum("lines").alias("exact_lines"),
         F.approx_count_distinct("avail_date", rsd).alias("approx_days"),
     )
