@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +31,21 @@ def pooled_forecast(split: DataFrame, horizon: DataFrame, key: str, features: li
     ready = lambda rows: assembler.transform(rows.join(level, key, "left").fillna(-1, subset=inputs))
     rows = ready(split.withColumn("_label", F.col(label).cast("double"))).select("_features", "_label", "is_train").cache()
     train, holdout = rows.filter("is_train"), rows.filter("not is_train")
-    common = dict(featuresCol="_features", labelCol="_label", stepSize=step, maxDepth=depth, seed=seed, maxBins=128)
+    common = dict(featuresCol="_features", labelCol="_label", stepSize=step, maxDepth=depth, seed=seed, maxBins=128, maxIter=max_iter)
     if kind == "classification":
-        fit = lambda rounds: GBTClassifier(maxIter=rounds, **common).fit(train)
-        errors = lambda model: model.evaluateEachIteration(holdout)
+        model = GBTClassifier(**common).fit(train)
+        errors = lambda: model.evaluateEachIteration(holdout)
     else:
-        fit = lambda rounds: GBTRegressor(maxIter=rounds, predictionCol="forecast", **common).fit(train)
-        errors = lambda model: model.evaluateEachIteration(holdout, "squared")
-    model = fit(max_iter)
-    curve = errors(model) if not holdout.isEmpty() else []
+        model = GBTRegressor(**common).fit(train)
+        errors = lambda: model.evaluateEachIteration(holdout, "squared")
+    curve = errors() if not holdout.isEmpty() else []
     best = curve.index(min(curve)) + 1 if curve else max_iter
-    if best < max_iter:
-        model = fit(best)
     rows.unpersist()
-    scored = model.transform(ready(horizon))
-    if kind == "classification":
-        scored = scored.withColumn("forecast", vector_to_array("probability")[1])
-    return scored.select(*horizon.columns, "forecast")
+    # Later rounds build on earlier ones, so the first trees are the model that stops at the best round.
+    scored, value = ready(horizon), F.lit(0.0)
+    for k, (tree, weight) in enumerate(zip(model.trees[:best], model.treeWeights)):
+        scored = tree.setPredictionCol(f"_tree{k}").transform(scored)
+        value = value + weight * F.col(f"_tree{k}")
+    # MLlib's logistic loss is that of twice the value
+    forecast = 1 / (1 + F.exp(-2 * value)) if kind == "classification" else value
+    return scored.select(*horizon.columns, forecast.alias("forecast"))
