@@ -173,6 +173,29 @@ def test_fits_of_the_same_rows_share_the_memory_limit():
     assert np.array_equal(pd.concat(chunks).series, pd.concat(batches).series)
 
 
+def test_models_that_take_turns_equal_models_fitted_alone(monkeypatch):
+    """Models start as others stop, so the number of rounds with few models left stays small."""
+    monkeypatch.setattr(treeboost, "ROWS_AT_ONCE", 200)
+    rng = np.random.default_rng(8)
+    model = np.repeat(np.arange(12), 60)
+    X, role = rng.integers(0, 6, (720, 3)).astype(float), rng.integers(0, 3, 720)
+    y = (rng.random(720) < 0.2 + 0.1 * X[:, 0]).astype(float)
+    params = [treeboost.BoostParams("logistic", 0.1, 2, 40 * (1 + m % 4), patience=15 if m % 2 else None) for m in range(12)]
+    most = []
+    children = treeboost._below
+    monkeypatch.setattr(treeboost, "_below", lambda groups, rows, *rest: most.append(len(rows)) or children(groups, rows, *rest))
+    together = treeboost.boost_many(X, y, role, model, params, [0] * 12, keep_trees=True)
+    assert max(most) <= 200
+    for m, result in enumerate(together):
+        mine = model == m
+        alone = treeboost.boost_many(X[mine], y[mine], role[mine], model[mine] * 0, [params[m]], [0], keep_trees=True)[0]
+        assert result.rounds_run == alone.rounds_run and result.best_round == alone.best_round
+        assert np.allclose(result.prediction, alone.prediction, rtol=1e-12)
+        inner = alone.trees.feature >= 0
+        assert np.array_equal(result.trees.feature, alone.trees.feature)
+        assert np.array_equal(result.trees.left[inner], alone.trees.left[inner])
+
+
 @pytest.mark.parametrize("joint_values", [1, 12, 1000])
 def test_sums_by_joint_values_equal_sums_by_feature(monkeypatch, joint_values):
     monkeypatch.setattr(treeboost, "JOINT_VALUES", joint_values)
