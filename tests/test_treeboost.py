@@ -173,6 +173,16 @@ def test_fits_of_the_same_rows_share_the_memory_limit():
     assert np.array_equal(pd.concat(chunks).series, pd.concat(batches).series)
 
 
+def test_few_models_are_held_with_their_trees(spark):
+    """The memory for trees must not grow with the number of series in a task."""
+    rows = spark.range(100 * 8).selectExpr("id div 8 as series", "id % 8 as day", "cast(id % 5 as double) as label", "cast(id % 8 = 7 as int) as role")
+    params = treeboost.BoostParams(max_rounds=3, max_depth=2)
+    assert modeling.fit_models(rows, ["series"], ["day"], ["day"], "label", params, partitions=1).count() == 100
+    batch = pd.DataFrame({"series": np.repeat(np.arange(100), 8)})
+    chunks = list(modeling._model_chunks(iter([batch]), ["series"], models=modeling.MODELS_WITH_TREES))
+    assert max(c.series.nunique() for c in chunks) <= 32 and sum(map(len, chunks)) == len(batch)
+
+
 def test_models_that_take_turns_equal_models_fitted_alone(monkeypatch):
     """Models start as others stop, so the number of rounds with few models left stays small."""
     monkeypatch.setattr(treeboost, "ROWS_AT_ONCE", 200)
