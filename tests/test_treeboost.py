@@ -183,6 +183,12 @@ def test_few_models_are_held_with_their_trees(spark):
     assert max(c.series.nunique() for c in chunks) <= 32 and sum(map(len, chunks)) == len(batch)
 
 
+def test_unfilled_vector_entries_take_no_memory():
+    """A model over a text column sees the categories of its own rows, not those of the whole table."""
+    rows = pd.DataFrame({"inputs": [np.array([2.0, 1.0]), np.array([3.0]), np.array([])], "inputs_at": [np.array([0, 90_000]), np.array([7]), np.array([])]})
+    assert modeling._matrix(rows, ["inputs"]).tolist() == [[2, 0, 1], [0, 3, 0], [0, 0, 0]]
+
+
 def test_models_that_take_turns_equal_models_fitted_alone(monkeypatch):
     """Models start as others stop, so the number of rounds with few models left stays small."""
     monkeypatch.setattr(treeboost, "ROWS_AT_ONCE", 200)
