@@ -101,3 +101,12 @@ def test_a_new_session_finds_and_updates_the_table(spark, tmp_path):
     first, second = run("1", "2"), run("2", "3")
     assert first.stdout.strip().endswith("[1, 2]"), first.stderr
     assert second.stdout.strip().endswith("[1, 2, 3]"), second.stderr
+
+
+def test_amounts_are_added_once_per_batch(spark, tmp_path):
+    path = str(tmp_path)
+    amounts = lambda *values: spark.createDataFrame(values, "k int, n long")
+    keyed.add(spark, path, amounts((1, 2), (None, 5)), ["k"], batch=("s", 0))
+    keyed.add(spark, path, amounts((1, 3), (2, 1), (None, 1)), ["k"], batch=("s", 1))
+    keyed.add(spark, path, amounts((1, 3), (2, 1), (None, 1)), ["k"], batch=("s", 1))  # delivered again
+    assert {(r.k, r.n) for r in keyed.read_keyed(spark, path).collect()} == {(1, 5), (2, 1), (None, 6)}
