@@ -74,15 +74,13 @@ def _by_model(data: DataFrame, keys: list[str], order: list[str], partitions: in
     """Shuffle rows by model key behind a dedicated exchange and sort each
     partition by (key, row order).
 
-    The rows are hash-partitioned on a bucket derived from the key.  Because
-    no upstream operator is partitioned on that bucket, the explicit
-    repartition always stays in the plan, and adaptive execution never
-    coalesces an explicit-count repartition, so the CPU-heavy fits spread
-    over ``partitions`` tasks even when the input is tiny.
+    A hash of the key is the number of the partition, so every partition gets
+    its share of the models.  Adaptive execution never coalesces an
+    explicit-count repartition, so the CPU-heavy fits spread over
+    ``partitions`` tasks even when the input is tiny.
     """
     n = _model_partitions(data, partitions)
-    bucketed = data.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n)))
-    rows = bucketed.repartition(n, "_bucket").sortWithinPartitions(*keys, *order)
+    rows = data.repartitionById(n, F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")).sortWithinPartitions(*keys, *order)
     vectors = [f.name for f in data.schema.fields if isinstance(f.dataType, VectorUDT)]
     # A text column with many categories gives wide vectors, so they stay sparse: values and their places.
     for c in vectors:

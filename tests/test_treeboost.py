@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from linecast.operators import modeling, treeboost
 from linecast.operators.treeboost import HOLDOUT, SCORE, TRAIN, BoostParams, boost, boost_many
@@ -223,3 +224,9 @@ def test_sums_by_joint_values_equal_sums_by_feature(monkeypatch, joint_values):
     for k in range(3):
         for b, (value, f) in enumerate(zip(values, feature_of)):
             assert sums[k, b] == pytest.approx(weights[(node == k) & (X[:, f] <= value)].sum())
+
+
+def test_every_task_gets_its_share_of_the_models(spark):
+    rows = spark.range(1600).selectExpr("id as item", "id as date")
+    tasks = modeling._by_model(rows, ["item"], ["date"], 16).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 16 and max(r["count"] for r in tasks) < 150
