@@ -191,11 +191,12 @@ def fit_curves(rows: DataFrame, keys: list[str], order: list[str], features: lis
             starts, _, results = _fit_chunk(pdf, keys, features, label, params)
             parts = []
             for j, res in enumerate(results):
-                n = len(res.train_rmse)
+                n = res.rounds_run
+                same = 0, n - len(res.train_rmse)
                 out = pd.DataFrame({k: [pdf[k].iloc[starts[j]]] * n for k in keys})
                 out["round"] = np.arange(1, n + 1, dtype=np.int32)
-                out["train_rmse"] = res.train_rmse
-                out["holdout_rmse"] = res.holdout_rmse
+                out["train_rmse"] = np.pad(res.train_rmse, same, "edge") if n else res.train_rmse
+                out["holdout_rmse"] = np.pad(res.holdout_rmse, same, "edge") if n else res.holdout_rmse
                 out["rounds_run"] = np.int32(res.rounds_run)
                 out["best_round"] = np.int32(res.best_round)
                 parts.append(out)
@@ -232,7 +233,7 @@ def fit_models(rows: DataFrame, keys: list[str], order: list[str], features: lis
             out["features"] = [features] * len(out)
             out["train_rows"], out["holdout_rows"] = seen.T
             out["best_round"] = [r.best_round for r in results]
-            out["holdout_rmse"] = [r.holdout_rmse[r.best_round - 1] if r.best_round else None for r in results]
+            out["holdout_rmse"] = [r.holdout_rmse[:r.best_round][-1] if r.best_round else None for r in results]
             out["depth"] = [_group_params(pdf.iloc[[at]], params).max_depth for at in starts]
             for name in ("base", "root", "feature", "number", "left"):
                 out[name] = [getattr(t, name) for t in trees]

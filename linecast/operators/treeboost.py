@@ -70,6 +70,7 @@ class Trees:
 @dataclass
 class BoostResult:
     prediction: np.ndarray  # per input row, at the best round (probability for logistic)
+    # Once the leaves are too small to change a prediction, later rounds are not grown: they repeat the last RMSE.
     train_rmse: np.ndarray  # per round
     holdout_rmse: np.ndarray  # per round, NaN when there is no holdout
     rounds_run: int
@@ -173,12 +174,12 @@ def _boost_constant(y, ho, n_tr, params, base, known):
     case = float(y[0]), n_tr, len(yh), float(np.sum(yh)), float(np.sum(yh * yh)), params, base
     if case not in known:
         known[case] = _constant_rounds(*case)
-    final, best_m, best_round, *curves = known[case]
-    return BoostResult(np.full(len(y), final), *curves, len(curves[0]), best_round, _no_trees(best_m))
+    final, best_m, best_round, rounds_run, *curves = known[case]
+    return BoostResult(np.full(len(y), final), *curves, rounds_run, best_round, _no_trees(best_m))
 
 
 def _constant_rounds(y0, n_tr, n_ho, s1, s2, params, base):
-    """Prediction and margin of the best round, its number, and the RMSE of every round, for
+    """Prediction and margin of the best round, its number, that of the last, and the RMSE of every round, for
     ``n_tr`` labels ``y0`` and a holdout of ``n_ho`` with sum ``s1`` and sum of squares ``s2``."""
     obj, eta, lam = params.objective, params.eta, params.reg_lambda
     m = base
@@ -193,6 +194,7 @@ def _constant_rounds(y0, n_tr, n_ho, s1, s2, params, base):
         else:
             g, h = m - y0, 1.0
         leaf = -eta * (n_tr * g) / (n_tr * h + lam)
+        still = m + leaf == m
         m = m + leaf
         pr = 1.0 / (1.0 + math.exp(-m)) if logistic else m
         tr_curve.append(abs(pr - y0))
@@ -205,10 +207,16 @@ def _constant_rounds(y0, n_tr, n_ho, s1, s2, params, base):
                 break
         else:
             ho_curve.append(np.nan)
+        if still:  # the leaves are too small to change the margin, so all later rounds repeat this one
+            last = params.max_rounds
+            if n_ho and params.patience is not None:
+                last = min(last, best_round + max(params.patience, 1))
+            rnd = last
+            break
     if not n_ho or params.patience is None:
         best_round, best_m = rnd, m
     final = 1.0 / (1.0 + math.exp(-best_m)) if logistic else best_m
-    return final, best_m, best_round, np.array(tr_curve), np.array(ho_curve)
+    return final, best_m, best_round, rnd, np.array(tr_curve), np.array(ho_curve)
 
 
 def _bins(X, tr):
@@ -286,6 +294,9 @@ def _boost_trees(X, y, role, mod, params, seeds, keep_trees):
 
     n_tr_m, n_ho_m = np.bincount(mod, tr, M), np.bincount(mod, ho, M)
     has_ho = n_ho_m > 0
+    all_rounds = ~has_ho | (patience_m < 0)
+    settles = all_rounds & (ncols_m == F)  # with the same columns, a round that changes nothing is followed by more of them
+    settled = np.zeros(M, dtype=bool)
     all_margin = np.full(n, 0.0 if logistic else 0.5)
     all_best = all_margin.copy()
     # The working set: rows of the models that grow now.  Once a quarter of these have
@@ -379,6 +390,8 @@ def _boost_trees(X, y, role, mod, params, seeds, keep_trees):
             node += right
             node_model = np.repeat(node_model[sk], 2)
             GT, HT = (_children(L[sk, cut], T[sk]) for L, T in ((GL, GT), (HL, HT)))
+        if (live_m & settles).any():
+            settled |= live_m & settles & (by_model(margin + step != margin) == 0)
         margin += step
         # per-model RMSE on training and holdout rows
         p = value_of(margin)
@@ -395,13 +408,13 @@ def _boost_trees(X, y, role, mod, params, seeds, keep_trees):
             best_round[improved] = rounds_run[improved]
             sel = improved[mod]
             best_pred[sel] = margin[sel]
-        stop = live_m & (((patience_m >= 0) & has_ho & (rounds_run - best_round >= patience_m)) | (rounds_run >= rounds_m))
+        stop = live_m & (((patience_m >= 0) & has_ho & (rounds_run - best_round >= patience_m)) | (rounds_run >= rounds_m) | settled)
         live_m &= ~stop
     all_margin[W], all_best[W] = margin, best_pred
     mod = every[1]
-    last = ~has_ho | (patience_m < 0)
-    best_round[last] = rounds_run[last]
-    sel = last[mod]
+    n_rounds = np.where(settled, rounds_m, rounds_run)
+    best_round[all_rounds] = n_rounds[all_rounds]
+    sel = all_rounds[mod]
     all_best[sel] = all_margin[sel]
     pred = 1.0 / (1.0 + np.exp(-all_best)) if logistic else all_best
     base = 0.0 if logistic else 0.5
@@ -409,5 +422,5 @@ def _boost_trees(X, y, role, mod, params, seeds, keep_trees):
     of, *curves = (np.concatenate(column) for column in zip(*curves))
     order, ends = np.argsort(of, kind="stable"), np.cumsum(rounds_run)
     curves = [[curve[order[end - run:end]] for curve in curves] for run, end in zip(rounds_run, ends)]
-    return [BoostResult(pred[mod == m], *curves[m], int(rounds_run[m]), int(best_round[m]),
+    return [BoostResult(pred[mod == m], *curves[m], int(n_rounds[m]), int(best_round[m]),
                         _trees(grown, m, best_round[m], base) if keep_trees else None) for m in range(M)]

@@ -105,6 +105,27 @@ def test_early_stopping_predicts_with_the_best_round():
     assert np.allclose(again.prediction, res.prediction)
 
 
+def test_short_series_end_once_nothing_changes():
+    """Without a holdout all rounds count, but those that change no prediction need not be grown."""
+    rng = np.random.default_rng(1)
+    model, X = np.repeat(np.arange(4), 5), rng.integers(1, 30, (20, 3)).astype(float)
+    y = rng.integers(1, 50, 20).astype(float)
+    y[model == 2] = 7.0  # one constant series
+    params = BoostParams(eta=0.1, max_depth=3, max_rounds=100_000, patience=100)
+    for m, res in enumerate(boost_many(X, y, np.zeros(20, int), model, [params] * 4, [0] * 4, keep_trees=True)):
+        assert res.rounds_run == res.best_round == 100_000
+        assert len(res.train_rmse) == len(res.holdout_rmse) < 2_000 and len(res.trees.root) < 2_000
+        assert np.allclose(res.prediction, brute_force(X[model == m], y[model == m], 1_000, 3, 0.1), rtol=1e-12)
+
+
+def test_curves_hold_every_round_of_a_short_series(spark):
+    rows = spark.range(8).selectExpr("id div 4 as series", "id as day", "cast(id div 4 * id + 1 as double) as label", "0 as role")
+    curves = modeling.fit_curves(rows, ["series"], ["day"], ["day"], "label", BoostParams(max_rounds=3_000, max_depth=2)).toPandas()
+    for _, curve in curves.groupby("series"):
+        assert list(curve["round"]) == list(range(1, 3_001)) and (curve.best_round == 3_000).all()
+        assert curve.train_rmse.iloc[-1] == curve.train_rmse.iloc[-1_000] < 1e-9
+
+
 def test_missing_values_sort_below_present_ones():
     X = np.array([[np.nan], [1.0], [2.0], [3.0]])
     y = np.array([10.0, 0.0, 0.0, 0.0])
