@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import types as T
 
 from linecast.operators.treeboost import BoostParams
-from linecast.plans import daily, inputs
+from linecast.plans import daily, hourly, inputs
 from linecast.sources import sinks
 from linecast.sources.tables import run_query
 
@@ -32,6 +32,12 @@ def test_model_stage_keeps_its_shuffle(spark, data_dir):
     assert "REPARTITION_BY_NUM" in _plan(df)
 
 
+def test_accuracy_scores_the_holdout_once(spark, data_dir):
+    """The worst hour and the totals come from the same scored cells."""
+    plan = _plan(hourly.hourly_holdout_accuracy(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("base:double") == 1  # scans of the saved models
+
+
 def test_parameterised_query(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     df = run_query(spark, base, "SELECT count(*) AS n FROM shipped_lines WHERE whse = :w AND ship_date >= :d",
