@@ -20,3 +20,15 @@ def test_scores_are_those_of_a_model_that_stops_at_the_best_round(spark, monkeyp
     whole = forecast(8)
     assert len(fits) == 1
     assert any(whole == pytest.approx(forecast(rounds)) for rounds in range(1, 8))
+
+
+def test_equal_rows_of_many_series_are_fitted_as_one(spark, monkeypatch):
+    """A round must not cost more with every series; all rows still count, by their weight."""
+    rows = spark.range(12_000).select((F.col("id") % 2_000).alias("item"), (F.col("id") % 3).alias("day"), (F.col("id") % 5 == 0).cast("int").alias("label"),
+                                      (F.col("id") % 11 > 0).alias("is_train"))
+    seen, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, data: seen.append(data.agg(F.count("*").alias("n"), F.sum("_weight").alias("weight")).first()) or fit(self, data))
+    ahead = rows.select("item", "day").distinct()
+    forecast = pooled_forecast(rows, ahead, "item", ["day"], "label", "classification", 0.3, 3, 5)
+    assert forecast.count() == ahead.count() and forecast.filter("forecast between 0 and 1").count() == ahead.count()
+    assert seen[0].weight == rows.filter("is_train").count() and seen[0].n < seen[0].weight / 4
